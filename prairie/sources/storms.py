@@ -24,7 +24,7 @@ from prairie.functions.lookups import (
 )
 from prairie.sources.text import as_path_list, enforce_width, read_lines
 
-# The year label in storm file names such as ..._d1999_c20170717.csv.gz.
+# The year label in storm file paths such as .../details_d1999_c20170717.csv.gz.
 DEFAULT_YEAR_PATTERN = r"_d([0-9]{4})"
 
 # Split only as far as the last field read; the rest of the line (narrative
@@ -37,13 +37,15 @@ def read_storm_files(spark: SparkSession, paths: str | Iterable[str], year: int
     """Raw storm lines as ``year int, source_file string, line string``.
 
     ``year`` labels every file read by this call; without it the label is
-    taken from each file name with ``year_pattern`` (first group).
+    taken from each file's path with ``year_pattern`` (first group), so it may
+    sit in the file name or in a folder name.
     """
-    lines = read_lines(spark, paths)
+    lines = read_lines(spark, paths, with_path=year is None)
     if year is not None:
         label = F.lit(int(year))
     else:
-        label = F.regexp_extract("source_file", year_pattern, 1).try_cast("int")
+        found = F.regexp_extract(F.col("file_path"), year_pattern, 1)
+        label = F.when(found != F.lit(""), found).try_cast("int")
     return lines.select(label.cast("int").alias("year"), "source_file", "line")
 
 

@@ -19,16 +19,20 @@ def as_path_list(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | Iterable[str],
+               with_path: bool = False) -> DataFrame:
     """One row per text line: ``source_file`` (file name) and ``line``.
 
     Blank lines are kept as ''. Only the file name is kept, not the folder,
-    so the same file read from two places reports alike.
+    so the same file read from two places reports alike; ``with_path`` adds
+    the full ``file_path`` as well.
     """
     raw = spark.read.text(as_path_list(paths))
+    extra = [F.col("_metadata.file_path").alias("file_path")] if with_path else []
     return raw.select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("value").alias("line"),
+        *extra,
     )
 
 
