@@ -50,6 +50,11 @@ def valid_claim_rows(spark: SparkSession, folder: str) -> DataFrame:
     return plan.valid_rows(_claims(spark, folder))
 
 
+def claim_quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim rows failing a rule, with the names of the rules they fail."""
+    return plan.quarantined_rows(_claims(spark, folder))
+
+
 def charge_amount_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Claim rows whose average submitted charge is not a plain money amount."""
     return plan.charge_amount_audit(_claims(spark, folder))

@@ -41,6 +41,11 @@ def senior_population(spark: SparkSession, folder: str) -> DataFrame:
     return plan.senior_population(_population(spark, folder))
 
 
+def senior_population_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Population rows left out for want of a usable senior count."""
+    return plan.population_dropped(_population(spark, folder))
+
+
 def provider_ratio_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of the ratios per provider group."""
     return plan.ratio_summary(

@@ -27,6 +27,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
