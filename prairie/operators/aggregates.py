@@ -5,14 +5,15 @@ Summaries and box statistics use exact, linearly interpolated percentiles
 ``percentile_approx`` or ``DataFrame.summary``. Exact percentiles combine
 partial results map-side but hold each group's distinct values in memory when
 merging, so they are meant for already aggregated inputs such as one count
-per state and year, not for raw fact rows.
+per state and year, not for raw fact rows. Box statistics take each group's
+quartiles as a window aggregate so their input is read only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prairie.operators.joins import fill_domain
@@ -69,36 +70,28 @@ def summary_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def _fences(stats: DataFrame, q1: str, q3: str, whis: float) -> DataFrame:
-    iqr = F.col(q3) - F.col(q1)
-    return (stats.withColumn("_lo_fence", F.col(q1) - F.lit(whis) * iqr)
-            .withColumn("_hi_fence", F.col(q3) + F.lit(whis) * iqr))
+def _group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Group keys to partition on; a constant key stands in for "no groups"."""
+    if by:
+        return df, list(by)
+    return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
-def _join_fences(df: DataFrame, fences: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach each row's group fences.
+def _with_fences(df: DataFrame, value: str, by: Sequence[str], whis: float) -> DataFrame:
+    """Each row with its group's quartiles and fences, in one pass over ``df``.
 
-    Grouped: an equi-join on the group keys; the fences side has one row per
-    group, so adaptive execution broadcasts it when its measured size allows
-    and splits a hot group's partition otherwise. Ungrouped: the fences are
-    exactly one row, broadcast on a constant key (no cross join).
+    The quartiles are a window aggregate over the group, so the input is read
+    once and shuffled once (by group); an aggregation on the same keys that
+    follows needs no further exchange. A group's rows meet in one task, which
+    suits the aggregated inputs these statistics are for (one value per state
+    and year, or per state and provider group).
     """
-    if by:
-        return df.join(fences, list(by), "inner")
-    one = F.broadcast(fences.withColumn("_all", F.lit(0)))
-    return df.withColumn("_all", F.lit(0)).join(one, "_all", "inner").drop("_all")
-
-
-def _tails(df: DataFrame, fences: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    v = F.col(value).cast("double")
-    joined = _join_fences(df.select(*by, v.alias("_v")),
-                          fences.select(*by, "_lo_fence", "_hi_fence"), by)
-    return joined.groupBy(*by).agg(
-        F.min(F.when(F.col("_v") >= F.col("_lo_fence"), F.col("_v"))).alias("_w_lo"),
-        F.max(F.when(F.col("_v") <= F.col("_hi_fence"), F.col("_v"))).alias("_w_hi"),
-        F.count_if((F.col("_v") < F.col("_lo_fence")) | (F.col("_v") > F.col("_hi_fence")))
-        .alias("n_outliers"),
-    )
+    w = Window.partitionBy(*by)
+    quartiles = F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(w)
+    rows = df.withColumn("_v", F.col(value).cast("double")).withColumn("_q", quartiles)
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    return (rows.withColumn("_lo_fence", q1 - F.lit(whis) * (q3 - q1))
+            .withColumn("_hi_fence", q3 + F.lit(whis) * (q3 - q1)))
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.5) -> DataFrame:
@@ -109,14 +102,27 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.
     box, clamped so it never lies inside the box; outliers lie strictly
     beyond the fences.
     """
-    by = list(by)
-    stats = _fences(summary_stats(df, value, by), "p25", "p75", whis)
-    tails = _tails(df, stats, value, by)
-    joined = _join_fences(stats, tails, by)
-    return joined.select(
-        *by, "n", "mean", "std", "min", "p25", "p50", "p75", "max",
-        F.least(F.col("_w_lo"), F.col("p25")).alias("whisker_lo"),
-        F.greatest(F.col("_w_hi"), F.col("p75")).alias("whisker_hi"),
+    out_keys = list(by)
+    keyed, keys = _group_keys(df, by)
+    rows = _with_fences(keyed, value, keys, whis)
+    v, lo, hi = F.col("_v"), F.col("_lo_fence"), F.col("_hi_fence")
+    stats = rows.groupBy(*keys).agg(
+        F.count(v).alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.first("_q").alias("_q"),
+        F.max(v).alias("max"),
+        F.min(F.when(v >= lo, v)).alias("_w_lo"),
+        F.max(F.when(v <= hi, v)).alias("_w_hi"),
+        F.count_if((v < lo) | (v > hi)).alias("n_outliers"),
+    )
+    p25, p50, p75 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
+    return stats.select(
+        *out_keys, "n", "mean", "std", "min",
+        p25.alias("p25"), p50.alias("p50"), p75.alias("p75"), "max",
+        F.least(F.col("_w_lo"), p25).alias("whisker_lo"),
+        F.greatest(F.col("_w_hi"), p75).alias("whisker_hi"),
         F.col("n_outliers").cast("bigint").alias("n_outliers"),
     )
 
@@ -131,19 +137,15 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1
 def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), whis: float = 1.5,
                  side: str = "side") -> DataFrame:
     """Rows of ``df`` beyond their group's fences, with ``side`` 'low' or 'high'."""
-    by = list(by)
-    v = F.col(value).cast("double")
-    fences = _fences(
-        df.groupBy(*by).agg(_quartiles(value).alias("_q"))
-        .select(*by, F.col("_q")[0].alias("_q1"), F.col("_q")[2].alias("_q3")),
-        "_q1", "_q3", whis,
-    ).select(*by, "_lo_fence", "_hi_fence")
-    joined = _join_fences(df, fences, by)
-    labelled = joined.withColumn(
+    keyed, keys = _group_keys(df, by)
+    rows = _with_fences(keyed, value, keys, whis)
+    v = F.col("_v")
+    labelled = rows.withColumn(
         side,
         F.when(v < F.col("_lo_fence"), F.lit("low")).when(v > F.col("_hi_fence"), F.lit("high")),
     )
-    return labelled.where(F.col(side).isNotNull()).drop("_lo_fence", "_hi_fence")
+    helper = ["_v", "_q", "_lo_fence", "_hi_fence"] + ([] if by else ["_all"])
+    return labelled.where(F.col(side).isNotNull()).drop(*helper)
 
 
 def histogram(df: DataFrame, value: str, lo: int = 0, hi: int = 160, width: int = 20,
