@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prairie.functions.groups import provider_group
+from prairie.functions.groups import digits_only_count, provider_group
 from prairie.functions.lookups import PROVIDER_GROUPS, STATE_CODES_50
 from prairie.operators.aggregates import (
     approx_distinct_count,
@@ -27,7 +27,7 @@ from prairie.operators.aggregates import (
 )
 from prairie.operators.derive import seniors_per_provider
 from prairie.operators.filters import filter_numeric_population
-from prairie.operators.joins import join_population, union_all, unmatched
+from prairie.operators.joins import join_population
 from prairie.operators.ranking import sort_by_measure
 
 RATIO_COLUMNS = ("state", "provider_group", "seniors", "providers", "ratio")
@@ -70,8 +70,7 @@ def senior_population(population: DataFrame) -> DataFrame:
 
 def population_dropped(population: DataFrame) -> DataFrame:
     """Population rows without a usable senior count, for reporting."""
-    kept = filter_numeric_population(population)
-    return population.exceptAll(kept.drop("seniors"))
+    return population.where(digits_only_count(F.col("seniors_raw")).isNull())
 
 
 def provider_ratios_unordered(claims: DataFrame, population: DataFrame) -> DataFrame:
@@ -119,14 +118,18 @@ def ratio_join_unmatched(claims: DataFrame, population: DataFrame) -> DataFrame:
 
     ``no_population``: provider-count rows whose state has no population row.
     ``no_providers``: population rows whose state has no provider row.
+    One full outer join of the two small sides finds both, so the claims are
+    read and counted once.
     """
-    counts = provider_group_counts(claims)
-    seniors = senior_population(population)
-    lonely_counts, lonely_population = unmatched(counts, seniors, "state")
-    return union_all([
-        lonely_counts.select(F.lit("no_population").alias("side"), "state", "provider_group",
-                             "providers", F.lit(None).cast("bigint").alias("seniors")),
-        lonely_population.select(F.lit("no_providers").alias("side"), "state",
-                                 F.lit(None).cast("string").alias("provider_group"),
-                                 F.lit(None).cast("bigint").alias("providers"), "seniors"),
-    ])
+    counts = provider_group_counts(claims).withColumnRenamed("state", "_c_state")
+    seniors = senior_population(population).withColumnRenamed("state", "_p_state")
+    both = counts.join(seniors, F.col("_c_state") == F.col("_p_state"), "full_outer")
+    lonely = both.where(F.col("_c_state").isNull() | F.col("_p_state").isNull())
+    no_population = F.col("_p_state").isNull()
+    return lonely.select(
+        F.when(no_population, F.lit("no_population")).otherwise(F.lit("no_providers"))
+        .alias("side"),
+        F.coalesce("_c_state", "_p_state").alias("state"),
+        "provider_group", "providers",
+        F.when(~no_population, F.col("seniors")).alias("seniors"),
+    )

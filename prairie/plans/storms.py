@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,8 +167,11 @@ def tornado_report(counts: DataFrame, k: int = 5) -> DataFrame:
 
     ``year, section, position, label, n``: section 'top' holds positions
     1..k (label = state), section 'histogram' positions 1..8 (label
-    '0-20' .. '140-160').
+    '0-20' .. '140-160'). Both sections read the same per-(year, state)
+    counts, at most 50 rows per year, which are persisted so the storm lines
+    are scanned once.
     """
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     top = top_states_by_year(counts, k).select(
         "year", F.lit("top").alias("section"), F.col("rank").alias("position"),
         F.col("state").alias("label"), F.col("tornado_count").alias("n"))
