@@ -4,6 +4,7 @@
     python -m prairie state-count CLAIMS OUT [--state CA]
     python -m prairie name-prefix CLAIMS OUT [--prefix A]
     python -m prairie valid-checkups CLAIMS OUT
+    python -m prairie validate-claims CLAIMS VALID_OUT QUARANTINE_OUT
     python -m prairie treatment-table CLAIMS [--table prov_treatment] [--path PATH]
     python -m prairie tornado-report OUT (--year YEAR=PATH ... | --input PATH ...)
     python -m prairie tornado-compare OUT --year 2000=PATH --year 1980=PATH
@@ -64,6 +65,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--on-short", default="fail", choices=["fail", "drop"])
     p.add_argument("--single-file", action="store_true")
 
+    p = sub.add_parser("validate-claims", help="valid and quarantined claim rows")
+    p.add_argument("claims")
+    p.add_argument("valid_out")
+    p.add_argument("quarantine_out")
+    p.add_argument("--on-short", default="fail", choices=["fail", "drop"])
+
     p = sub.add_parser("treatment-table", help="catalog table of provider treatments")
     p.add_argument("claims")
     p.add_argument("--table", default="prov_treatment")
@@ -106,6 +113,11 @@ def run(args: argparse.Namespace, spark: SparkSession) -> object:
                                         args.single_file)
         print(f"rows_written\t{n}")
         return n
+    if cmd == "validate-claims":
+        counts = files.validate_claims(spark, args.claims, args.valid_out, args.quarantine_out,
+                                       args.on_short)
+        print(f"valid\t{counts['valid']}\nquarantined\t{counts['quarantined']}")
+        return counts
     if cmd == "treatment-table":
         report = files.provider_treatment_table(spark, args.claims, args.table, args.path,
                                                 args.on_short)

@@ -1,4 +1,4 @@
-"""Fixed reference lists used by the storm and claims jobs.
+"""Fixed lookup lists used by the storm and claims jobs.
 
 The values are data, not logic: state names and codes, the checkup codes, the
 provider specialties that make up the general-practice and mental-health

@@ -10,12 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from prairie.plans import claims as claim_plans
 from prairie.plans import ratios as ratio_plans
 from prairie.plans import storms as storm_plans
-from prairie.sources.claims import land_claims, parse_claim_lines, read_claim_lines
+from prairie.operators.quality import split_valid
+from prairie.sources.claims import (
+    land_claims,
+    parse_claim_lines,
+    project_claims,
+    read_claim_lines,
+)
 from prairie.sources.population import scan_population
 from prairie.sources.sinks import save_table, write_records, write_tsv
 from prairie.sources.storms import read_storm_files, read_storm_years, short_line_counts
@@ -76,6 +84,32 @@ def valid_checkups_export(spark: SparkSession, claims: Paths, out: str, on_short
     return write_records(valid, out, single_file=single_file)
 
 
+def validate_claims(spark: SparkSession, claims: Paths, valid_out: str, quarantine_out: str,
+                    on_short: str = "fail") -> dict:
+    """Write valid claim rows and quarantined rows (with failed rule names) as Parquet.
+
+    The eight checked columns are kept as written; quarantined rows add
+    ``failed_rules``. Together the two outputs hold every input row once.
+    Returns the number of rows written to each.
+    """
+    rows = project_claims(_claims(spark, claims, on_short), "validation")
+    # Both outputs come from the same rows: keep them (spilling to disk) so the
+    # text is read once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, quarantined = split_valid(rows)
+        counts = {}
+        for name, frame, path in (("valid", valid, valid_out),
+                                  ("quarantined", quarantined, quarantine_out)):
+            observation = Observation(f"{name}_rows")
+            frame.observe(observation, F.count(F.lit(1)).alias("n")) \
+                .write.mode("errorifexists").parquet(path)
+            counts[name] = int(observation.get["n"])
+    finally:
+        rows.unpersist()
+    return counts
+
+
 def provider_treatment_table(spark: SparkSession, claims: Paths, table: str = "prov_treatment",
                              path: str | None = None, on_short: str = "fail") -> dict:
     """Overwrite the treatment table; report the tables, its row count and a preview.

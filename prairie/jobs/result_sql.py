@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB, used to cross-check results.
+"""Result SQL for the jobs, written for DuckDB, used to cross-check results.
 
 Each ``sql/<query>.sql`` file states what one query returns, in plain SQL
 over views named ``provider_services``, ``storm_details`` and
@@ -143,7 +143,7 @@ def sql_names() -> list[str]:
 
 
 def load_sql(name: str) -> str:
-    """The rendered reference SQL of query ``name``."""
+    """The rendered result SQL of query ``name``."""
     text = resources.files("prairie.jobs").joinpath("sql", f"{name}.sql").read_text()
     return render(text)
 

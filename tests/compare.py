@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB running reference SQL."""
+"""Helpers that compare a Spark result with DuckDB running result SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-from prairie.jobs.reference_sql import load_sql
+from prairie.jobs.result_sql import load_sql
 
 TABLES = ("provider_services", "storm_details", "state_seniors")
 
@@ -46,7 +46,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same(df, folder: str, name: str) -> None:
-    """The Spark result equals the reference SQL's, as a multiset of rows."""
+    """The Spark result equals the result SQL's, as a multiset of rows."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(folder, load_sql(name))
     assert s_cols == d_cols, (s_cols, d_cols)
@@ -55,5 +55,5 @@ def assert_same(df, folder: str, name: str) -> None:
         only_s = list((left - right).items())[:5]
         only_d = list((right - left).items())[:5]
         raise AssertionError(
-            f"{name}: {sum(left.values())} spark rows vs {sum(right.values())} reference rows; "
-            f"only in spark {only_s}; only in reference {only_d}")
+            f"{name}: {sum(left.values())} spark rows vs {sum(right.values())} SQL rows; "
+            f"only in spark {only_s}; only in SQL {only_d}")

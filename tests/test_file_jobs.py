@@ -1,7 +1,7 @@
 """File-to-file jobs: text written from the landed tables, run, and compared.
 
 Claims and population text are written back from the small tables in the
-reference layout (tab-separated, positional, short lines kept short), and
+original layout (tab-separated, positional, short lines kept short), and
 storm lines as gzip files per year. Each job's output must equal the table
 job's result.
 """
@@ -107,3 +107,15 @@ def test_tornado_compare_cli(spark, text_inputs, sf001):
     saved = spark.read.option("sep", "\t").option("header", True).csv(out)
     assert sorted(int(r.year) for r in saved.collect()) == [1980, 2000]
     assert os.path.isdir(out)
+
+
+def test_validate_claims_file_job(spark, text_inputs, sf001):
+    counts = files.validate_claims(spark, f"{text_inputs}/claims", f"{text_inputs}/out-valid",
+                                   f"{text_inputs}/out-bad", on_short="drop")
+    valid = spark.read.parquet(f"{text_inputs}/out-valid")
+    bad = spark.read.parquet(f"{text_inputs}/out-bad")
+    assert counts == {"valid": valid.count(), "quarantined": bad.count()}
+    landed = tables.provider_services(spark, sf001).where(F.col("hcpcs_code").isNotNull())
+    assert counts["valid"] + counts["quarantined"] == landed.count()
+    # Rows too short to reach the code fail R8 in the table, so both sides agree.
+    assert _rows(valid) == _rows(claims.valid_claim_rows(spark, sf001))

@@ -1,11 +1,11 @@
-"""Every table job against its reference SQL run by DuckDB on the same tables."""
+"""Every table job against its result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from prairie.jobs import claims, ratios, storms
-from prairie.jobs.reference_sql import sql_names
+from prairie.jobs.result_sql import sql_names
 from tests.compare import assert_same
 
 JOBS = {
@@ -16,7 +16,7 @@ JOBS = {
 }
 
 
-def test_every_table_job_has_reference_sql():
+def test_every_table_job_has_result_sql():
     approximate = {"approx_provider_counts", "approx_treatment_provider_counts"}
     for module in (claims, ratios, storms):
         for name, fn in vars(module).items():
@@ -26,12 +26,12 @@ def test_every_table_job_has_reference_sql():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf01, name):
+def test_job_matches_result_sql(spark, sf01, name):
     assert_same(JOBS[name](spark, sf01), sf01, name)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_job_matches_result_sql_on_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), odd, name)
 
 
