@@ -114,3 +114,16 @@ def test_provider_groups(spark):
 def test_summary_over_empty_group_input(spark):
     df = _values(spark, [1, 2]).where(F.col("v") > 5)
     assert summary_stats(df, "v", ["g"]).count() == 0
+
+
+def test_scoped_providers_equal_classify_then_scope(spark, odd):
+    from prairie.operators.filters import filter_provider_scope
+    from prairie.plans.ratios import scoped_providers
+    from prairie.sources import tables
+
+    claims = tables.provider_services(spark, odd)
+    composed = filter_provider_scope(classify_providers(claims)).select(
+        "npi", "state", "provider_group")
+    direct = scoped_providers(claims)
+    assert composed.exceptAll(direct).count() == 0
+    assert direct.exceptAll(composed).count() == 0
