@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prairie.llm import token_counts, token_files
+from prairie.llm import quality, token_counts, token_files
 from prairie.llm.storage import shared_folder
 
 END_ID = 1
@@ -41,3 +41,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it overflows the model's context."""
     return token_counts.count_tokens(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"), CONTEXT_TOKENS)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is worth training on."""
+    return quality.judge_quality(documents(spark, folder))
