@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from prairie.llm import quality, token_counts, token_files
+from prairie.llm import quality, token_counts, token_files, toxicity
 from prairie.llm.storage import shared_folder
 
 END_ID = 1
@@ -46,3 +47,15 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is worth training on."""
     return quality.judge_quality(documents(spark, folder))
+
+
+def fold(column: str = "doc_id") -> Column:
+    """One of five folds, fixed by the id's digits."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 5
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside fold 0."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold() != 0)
+    scores = toxicity.score_toxicity(documents(spark, folder), labels)
+    return scores.select("doc_id", (fold() == 0).alias("held_out"), "score", "predicted")
