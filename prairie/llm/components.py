@@ -1,0 +1,28 @@
+"""Connected components of documents that share groups, as joins and aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from prairie.llm.storage import written
+
+
+def components(members: DataFrame) -> DataFrame:
+    """The smallest node that each node is connected to, directly or through others.
+
+    ``members`` has one row per ``node`` (long) and ``key`` of a group that it belongs to.
+    Each round passes the smallest label through every group; rounds end when no label
+    changes. A group of any size is only ever a minimum, taken before rows are moved.
+    """
+    labels = written(members.select("node").distinct().withColumn("label", F.col("node")), "labels")
+    while True:
+        smallest = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("least"))
+        reached = members.join(smallest, "key").groupBy("node").agg(F.min("least").alias("least"))
+        moved = reached.join(labels, "node").select(
+            "node", F.col("least").alias("label"), (F.col("least") < F.col("label")).alias("moved")
+        )
+        moved = written(moved, "labels")
+        labels = moved.select("node", "label")
+        if moved.where("moved").isEmpty():
+            return labels

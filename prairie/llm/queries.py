@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prairie.llm import quality, token_counts, token_files, toxicity
+from prairie.llm import near_duplicates, quality, token_counts, token_files, toxicity
 from prairie.llm.storage import shared_folder
 
 END_ID = 1
@@ -59,3 +59,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold() != 0)
     scores = toxicity.score_toxicity(documents(spark, folder), labels)
     return scores.select("doc_id", (fold() == 0).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return near_duplicates.near_duplicates(documents(spark, folder))
