@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prairie.llm import near_duplicates, quality, token_counts, token_files, toxicity
+from prairie.llm import decontamination, near_duplicates, quality, token_counts, token_files, toxicity
 from prairie.llm.storage import shared_folder
 
 END_ID = 1
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other values in its slots."""
+    return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
