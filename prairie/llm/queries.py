@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prairie.llm import decontamination, near_duplicates, quality, token_counts, token_files, toxicity
+from prairie.llm import decontamination, mixing, near_duplicates, quality, token_counts, token_files, toxicity
 from prairie.llm.storage import shared_folder
 
 END_ID = 1
 CONTEXT_TOKENS = 4096
+DOMAIN_WEIGHTS = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
+MIX_EPOCHS = 1.2
 
 
 def tokenizer_file(name: str) -> str:
@@ -69,3 +71,17 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other values in its slots."""
     return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def domain_mix(corpus: DataFrame, folder: str) -> DataFrame:
+    """Rates that bring the share of good text up without leaving any document out."""
+    labels = corpus.sparkSession.read.parquet(f"{folder}/labels.parquet")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return mixing.mix_to_targets(
+        corpus, labels.select("doc_id", domain.alias("domain")), DOMAIN_WEIGHTS, epochs=MIX_EPOCHS, least_rate=1.0
+    )
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domains, and how often it is drawn to reach the target weights."""
+    return domain_mix(documents(spark, folder), folder)
