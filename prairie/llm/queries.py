@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prairie.llm import decontamination, mixing, near_duplicates, quality, token_counts, token_files, toxicity
+from prairie.llm import decontamination, mixing, near_duplicates, pseudonyms, quality, token_counts, token_files, toxicity
 from prairie.llm.storage import shared_folder
 
 END_ID = 1
@@ -85,3 +85,11 @@ def domain_mix(corpus: DataFrame, folder: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domains, and how often it is drawn to reach the target weights."""
     return domain_mix(documents(spark, folder), folder)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms.
+
+    The key comes from ``PSEUDONYM_KEY``; without it, pseudonyms can be turned back by anyone.
+    """
+    return pseudonyms.pseudonymise(documents(spark, folder), os.environ.get("PSEUDONYM_KEY", "prairie").encode())
