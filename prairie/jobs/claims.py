@@ -103,3 +103,8 @@ def providers_by_state_type(spark: SparkSession, folder: str) -> DataFrame:
 def provider_type_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of each written provider type."""
     return plan.provider_type_groups(_claims(spark, folder))
+
+
+def claim_short_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per claims file and how many are too short to land."""
+    return plan.short_lines_by_file(_claims(spark, folder))

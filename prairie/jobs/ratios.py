@@ -73,3 +73,8 @@ def provider_ratio_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def provider_ratio_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Provider groups without population and population rows without providers."""
     return plan.ratio_join_unmatched(_claims(spark, folder), _population(spark, folder))
+
+
+def provider_ratio_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Seniors per provider by claims year, state and group."""
+    return plan.provider_ratio_history(_claims(spark, folder), _population(spark, folder))

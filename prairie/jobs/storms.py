@@ -87,3 +87,8 @@ def tornado_report(spark: SparkSession, folder: str) -> DataFrame:
 def tornado_year_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Summary and box statistics of the state counts for 2000 and 1980."""
     return plan.compare_years(_counts(spark, folder), (2000, 1980))
+
+
+def tornado_state_year_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, the change in tornado count from one year to the next."""
+    return plan.state_year_changes(_counts(spark, folder))

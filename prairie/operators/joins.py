@@ -39,10 +39,8 @@ def fill_domain(counts: DataFrame, key: str, values: Sequence, groups: DataFrame
 
 def treatment_lookup(spark: SparkSession) -> DataFrame:
     """The 81-row code table: ``hcpcs_code, treatment_class, treatment_type``."""
-    return spark.createDataFrame(
-        list(TREATMENT_ROWS),
-        "hcpcs_code string, treatment_class string, treatment_type string",
-    )
+    rows = ", ".join("('{}', '{}', '{}')".format(*row) for row in TREATMENT_ROWS)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t(hcpcs_code, treatment_class, treatment_type)")
 
 
 def classify_treatments(df: DataFrame, lookup: DataFrame | None = None,

@@ -32,8 +32,10 @@ def _flag_names(rules: dict | None) -> list[str]:
 
 def valid_claims(df: DataFrame, rules: dict | None = None) -> DataFrame:
     """Rows passing every rule, with their columns unchanged."""
-    flagged = flag_claims(df, rules)
-    return flagged.where(F.col("error_count") == 0).drop(*_flag_names(rules), "error_count")
+    flagged, flags = flag_claims(df, rules), _flag_names(rules)
+    for flag in flags:
+        flagged = flagged.where(~F.col(flag))
+    return flagged.drop(*flags, "error_count")
 
 
 def quarantine_claims(df: DataFrame, rules: dict | None = None) -> DataFrame:

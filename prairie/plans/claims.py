@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prairie.functions.groups import provider_group
-from prairie.functions.lookups import VALIDATION_COLUMNS
+from prairie.functions.lookups import CLAIM_FIELDS, VALIDATION_COLUMNS
 from prairie.functions.rules import provider_type_ok
 from prairie.operators.aggregates import approx_distinct_count, count_rows, distinct_count
 from prairie.operators.filters import (
@@ -153,3 +153,11 @@ def provider_type_groups(claims: DataFrame) -> DataFrame:
     )
 
 
+
+
+def short_lines_by_file(claims: DataFrame) -> DataFrame:
+    """Lines per landed file, and those that end before the procedure code."""
+    last_fields = CLAIM_FIELDS[CLAIM_FIELDS.index("hcpcs_code"):]
+    return claims.groupBy("source_file").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.coalesce(*last_fields).isNull()).alias("n_short"))

@@ -133,3 +133,21 @@ def ratio_join_unmatched(claims: DataFrame, population: DataFrame) -> DataFrame:
         "provider_group", "providers",
         F.when(~no_population, F.col("seniors")).alias("seniors"),
     )
+
+
+def provider_ratio_history(claims: DataFrame, population: DataFrame) -> DataFrame:
+    """Seniors per provider for each claims year, which the file name gives.
+
+    Every year is set against the same population; a provider counts once in each
+    year, state and group.
+    """
+    year = F.regexp_extract("source_file", "^[^_]*_([0-9]{4})_", 1).try_cast("int")
+    in_scope = (F.upper("provider_type").isin(*[t for types in PROVIDER_GROUPS.values() for t in types])
+                & F.upper("state").isin(*STATE_CODES_50))
+    providers = claims.where(in_scope).select(
+        year.alias("claims_year"), F.upper("state").alias("state"),
+        provider_group(F.col("provider_type")).alias("provider_group"), "npi")
+    counts = distinct_count(providers, ["claims_year", "state", "provider_group"], "npi", "providers")
+    return counts.join(senior_population(population), "state").select(
+        "claims_year", "state", "provider_group", "seniors", "providers",
+        (F.col("seniors") / F.col("providers")).alias("ratio"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,11 +166,9 @@ def tornado_report(counts: DataFrame, k: int = 5) -> DataFrame:
 
     ``year, section, position, label, n``: section 'top' holds positions
     1..k (label = state), section 'histogram' positions 1..8 (label
-    '0-20' .. '140-160'). Both sections read the same per-(year, state)
-    counts, at most 50 rows per year, which are persisted so the storm lines
-    are scanned once.
+    '0-20' .. '140-160'). Nothing is cached, so lines that arrive later count
+    in the next report.
     """
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     top = top_states_by_year(counts, k).select(
         "year", F.lit("top").alias("section"), F.col("rank").alias("position"),
         F.col("state").alias("label"), F.col("tornado_count").alias("n"))
@@ -187,3 +184,15 @@ def tornado_report(counts: DataFrame, k: int = 5) -> DataFrame:
 def compare_years(counts: DataFrame, years: Sequence[int] = (2000, 1980)) -> DataFrame:
     """Summary and box statistics of the 50 state counts for the chosen years."""
     return yearly_summary(counts.where(F.col("year").isin(*years)))
+
+
+def state_year_changes(counts: DataFrame) -> DataFrame:
+    """Per state, the change in tornado count from the calendar year before.
+
+    Years whose preceding year has no lines at all give no rows.
+    """
+    before = counts.select("state", (F.col("year") + 1).alias("year"),
+                           F.col("tornado_count").alias("previous_count"))
+    return counts.join(before, ["state", "year"]).select(
+        "state", "year", "tornado_count", "previous_count",
+        (F.col("tornado_count") - F.col("previous_count")).alias("change"))

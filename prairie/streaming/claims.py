@@ -9,6 +9,7 @@ tuples not yet present (upsert).
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from prairie.functions.lookups import VALIDATION_COLUMNS
@@ -54,8 +55,24 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def _find_table(spark: SparkSession, name: str, path: str | None) -> bool:
+    """Whether the table exists, registering what an earlier session left at ``path``.
+
+    The data decides, not the catalog: an in-memory catalog forgets its tables with its
+    session, and saving to an unknown table would replace its files.
+    """
+    if spark.catalog.tableExists(name):
+        return True
+    if path is None:
+        return False
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    return True
 
 
 def merge_treatments(batch: DataFrame, table: str, path: str | None = None) -> None:
@@ -66,7 +83,7 @@ def merge_treatments(batch: DataFrame, table: str, path: str | None = None) -> N
     """
     spark = batch.sparkSession
     tuples = provider_treatments(batch)
-    if _table_exists(spark, table):
+    if _find_table(spark, table, path):
         existing = spark.table(table).select(*TREATMENT_COLUMNS)
         cond = [tuples[c].eqNullSafe(existing[c]) for c in TREATMENT_COLUMNS]
         new = tuples.join(existing, cond, "left_anti")

@@ -95,6 +95,23 @@ def test_treatment_upsert_ignores_replays(spark, scratch_root):
     assert got.count() == got.distinct().count()
 
 
+def test_treatment_upsert_keeps_a_table_that_the_catalog_forgot(spark, scratch_root):
+    base = _base(scratch_root)
+    table = f"prov_treatment_{uuid.uuid4().hex[:6]}"
+
+    def run():
+        start_treatment_upsert(spark, f"{base}/in", f"{base}/cp", table=table,
+                               path=f"{base}/table").awaitTermination()
+
+    _land(spark, ["a.txt"], f"{base}/in")
+    run()
+    spark.sql(f"DROP TABLE {table}")  # as after a restart: the files stay, the entry goes
+    _land(spark, ["b.txt"], f"{base}/in")
+    run()
+    assert _sorted(spark.table(table)) == _sorted(
+        claim_plans.provider_treatments(_frame(spark, ["a.txt", "b.txt"])))
+
+
 def test_provider_ratios_stream(spark, scratch_root):
     base = _base(scratch_root)
     seniors = spark.createDataFrame([("FL", 1000), ("TX", 500), ("CA", 900)],
