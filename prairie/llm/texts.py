@@ -134,11 +134,11 @@ def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]
 class WordCache:
     """A number for each word, worked out once and then found by the word's hash.
 
-    Two sorted arrays take 16 bytes a word, so that a worker can remember millions. When
+    Two sorted arrays take 16 bytes a word, so that a worker can remember many. When
     ``max_words`` is passed, the cache starts again from nothing.
     """
 
-    def __init__(self, work_out: Callable[[list[str]], list[int]], max_words: int = 2_000_000):
+    def __init__(self, work_out: Callable[[list[str]], list[int]], max_words: int = 500_000):
         self._work_out, self._max_words = work_out, max_words
         self.clear()
 
