@@ -39,6 +39,7 @@ def text_blocks(
             last = max(first + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(first, last - first), texts.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
