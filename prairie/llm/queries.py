@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prairie.llm import decontamination, mixing, near_duplicates, pseudonyms, quality, token_counts, token_files, toxicity
+from prairie.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality,
+    repeats,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from prairie.llm.storage import shared_folder
 
 END_ID = 1
@@ -93,3 +103,8 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     The key comes from ``PSEUDONYM_KEY``; without it, pseudonyms can be turned back by anyone.
     """
     return pseudonyms.pseudonymise(documents(spark, folder), os.environ.get("PSEUDONYM_KEY", "prairie").encode())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too."""
+    return repeats.remove_repeats(documents(spark, folder))
