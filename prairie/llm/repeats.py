@@ -7,11 +7,12 @@ the same anchor form a run:
 
 1. Runs that occur twice as a whole hold repeated strings only.
 2. Runs that share nothing but their anchor may still have some strings in common. One
-   copy of each has its strings compared one by one.
-3. Each text learns which of its runs and strings are repeated, and loses their bytes.
-
-Counts are combined within tasks before they are shuffled, and no group is ever gathered,
-so a passage that a third of all texts share costs no more than others.
+   copy of each goes to the task of its anchor, where deep-shallow sorting of what lies on
+   both sides of the anchor shows how far they agree.
+3. Where more than ``CROWD`` different runs share an anchor, as at the edges of a passage
+   that many texts quote, their strings are counted by hash instead, so that no group is
+   ever gathered that grows with the corpus.
+4. Each text learns which of its runs are repeated, in whole or in part, and loses those bytes.
 
 Defined cases: a null text is read as an empty one; texts under ``SPAN`` bytes lose nothing;
 repeated rows are copies of each other, whatever their ids; an empty table gives no rows;
@@ -26,22 +27,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prairie.llm.storage import written
+from prairie.llm.string_order import common_length, sorted_numbers
 from prairie.llm.texts import mix, ranges, span_hashes, text_blocks, text_bytes
 
 SPAN = 200
 GRAM = 50
+CROWD = 64
+PIECE_SCHEMA = "text_id long, anchor long, whole long, at long, piece binary, crowded boolean"
+PART_SCHEMA = "text_id long, whole long, first long, last long"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
 class Runs(NamedTuple):
-    """Strings with one anchor: where the first and the last start, hashes, and their text."""
+    """Strings with one anchor: where the first, the last and the anchor start, hashes, their text."""
 
     first: np.ndarray
     last: np.ndarray
+    at: np.ndarray
     anchor: np.ndarray
     whole: np.ndarray
     text: np.ndarray
@@ -53,7 +60,7 @@ def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     starts = ranges(offsets[:-1], counts)
     if not len(starts):
         none = np.zeros(0, dtype=np.int64)
-        return Runs(none, none, none.view(np.uint64), none.view(np.uint64), none)
+        return Runs(none, none, none, none.view(np.uint64), none.view(np.uint64), none)
     at = np.arange(len(data) - GRAM + 1)
     grams = span_hashes(data, at, at + GRAM)
     least = (grams >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)  # the first of equals wins
@@ -66,7 +73,7 @@ def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     begins = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     first, last = starts[begins], starts[np.concatenate([begins[1:], [len(starts)]]) - 1]
     text = np.searchsorted(offsets, first, side="right") - 1
-    return Runs(first, last, grams[anchors[begins]], span_hashes(data, first, last + SPAN), text)
+    return Runs(first, last, anchors[begins], grams[anchors[begins]], span_hashes(data, first, last + SPAN), text)
 
 
 def _within(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -74,12 +81,25 @@ def _within(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(hashes ^ mix(text.astype(np.uint64) + np.uint64(1)))
 
 
-def _listed(column: pa.Array) -> np.ndarray:
-    """The hashes of a column of lists, each tied to its row."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    hashes = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    lengths = np.nan_to_num(pa.compute.list_value_length(column).to_numpy(zero_copy_only=False)).astype(np.int64)
-    return _within(np.repeat(np.arange(len(column)), lengths), hashes)
+def _listed(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The elements of a column of lists, and the row of each."""
+    lengths = np.nan_to_num(pc.list_value_length(column).to_numpy(zero_copy_only=False)).astype(np.int64)
+    return column.flatten(), np.repeat(np.arange(len(column)), lengths)
+
+
+def _hashes(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+
+
+def _places(runs: Runs, text: np.ndarray, wholes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each wanted run that is there, its number in the list and in ``runs``."""
+    code, wanted = _within(runs.text, runs.whole), _within(text, wholes)
+    if not len(code):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    order = np.argsort(code, kind="stable")
+    place = order[np.minimum(np.searchsorted(code[order], wanted), len(code) - 1)]
+    there = np.flatnonzero(code[place] == wanted)
+    return there, place[there]
 
 
 def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -96,41 +116,103 @@ def list_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(text_id=text_ids, anchor=runs.anchor[example], whole=runs.whole[example], n=n)
 
 
-def list_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of the runs named in ``doubtful`` and ``witness``, with their number.
+def list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the runs named in ``doubts``, and where their anchor lies in them.
 
-    Those of a witness are repeated anyway: they count, but have no text to report to.
+    A run that occurs twice is a witness: its strings are repeated anyway, so it has no
+    text to report to.
     """
     for rows, texts in text_blocks(batches):
         data, offsets = text_bytes(texts)
         runs = find_runs(data, offsets)
-        code = _within(runs.text, runs.whole)
-        for column in ("doubtful", "witness"):
-            chosen = np.flatnonzero(np.isin(code, _listed(rows.column(column))))
-            chosen = chosen[np.unique(code[chosen], return_index=True)[1]]
-            sizes = runs.last[chosen] - runs.first[chosen] + 1
-            starts, text = ranges(runs.first[chosen], sizes), np.repeat(runs.text[chosen], sizes)
-            strings = span_hashes(data, starts, starts + SPAN)
-            _, example, n = np.unique(_within(text, strings), return_index=True, return_counts=True)
-            text_ids = pa.array(rows.column("text_id").to_numpy()[text[example]])
-            if column == "witness":
-                text_ids = pa.nulls(len(example), pa.int64())
-            yield _batch(text_id=text_ids, string=strings[example], n=n)
+        doubts, text = _listed(rows.column("doubts"))
+        there, place = _places(runs, text, _hashes(doubts.field("whole")))
+        raw = data.tobytes()
+        spans = zip(runs.first[place].tolist(), (runs.last[place] + SPAN).tolist(), strict=True)
+        lone = doubts.field("lone").take(pa.array(there))
+        yield _batch(
+            text_id=pc.if_else(lone, rows.column("text_id").take(pa.array(text[there])), pa.scalar(None, pa.int64())),
+            anchor=runs.anchor[place],
+            whole=runs.whole[place],
+            at=runs.at[place] - runs.first[place],
+            piece=pa.array([raw[a:b] for a, b in spans], pa.binary()),
+            crowded=doubts.field("crowded").take(pa.array(there)),
+        )
+
+
+def _ranked(groups: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each string's rank, group after group, and what each rank shares with the one before."""
+    ranks, shared, done = [], [], 0
+    for strings in groups:
+        order = sorted_numbers(strings)
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(done, done + len(order))
+        ranks.append(rank)
+        shared.append(-1)
+        shared += [common_length(strings[a], strings[b]) for a, b in zip(order[:-1], order[1:], strict=True)]
+        done += len(order)
+    return np.concatenate(ranks), np.array(shared, dtype=np.int64)
+
+
+def compare_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings that pieces with one anchor have in common, as stretches of their runs.
+
+    The pieces are sorted by what follows the start of the anchor and by what comes before
+    it, read backwards. Two of them share a string if they are alike far enough both ways.
+    """
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 1000):
+            pieces, group = _listed(batch.column("pieces").slice(begin, 1000))
+            raw, at = pieces.field("piece").to_pylist(), pieces.field("at").to_numpy()
+            edges = np.flatnonzero(np.diff(group, prepend=-1)).tolist() + [len(raw)]
+            groups = [range(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            after, after_shared = _ranked([[raw[i][at[i] + GRAM :] for i in g] for g in groups])
+            before, before_shared = _ranked([[raw[i][: at[i]][::-1] for i in g] for g in groups])
+            least = at - np.array([len(piece) - SPAN for piece in raw])
+            common = np.zeros((len(raw), SPAN - GRAM + 3), dtype=np.int8)
+            for back in range(SPAN - GRAM + 1):  # strings that start so far before the anchor
+                here = np.flatnonzero((least <= back) & (back <= at))
+                left = np.cumsum(before_shared < back)[before[here]]
+                right = np.cumsum(after_shared < SPAN - GRAM - back)[after[here]]
+                _, which, n = np.unique(left * (len(raw) + 1) + right, return_inverse=True, return_counts=True)
+                common[here, at[here] - back + 1] = n[which] > 1
+            common[pc.is_null(pieces.field("text_id")).to_numpy(zero_copy_only=False)] = 0
+            change = np.diff(common, axis=1)
+            piece, first = np.nonzero(change == 1)
+            last = np.nonzero(change == -1)[1] - 1
+            chosen = pa.array(piece)
+            yield _batch(
+                text_id=pieces.field("text_id").take(chosen), whole=pieces.field("whole").take(chosen), first=first, last=last
+            )
+
+
+def list_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash for every string of each piece, with its place in the run."""
+    for rows, pieces in text_blocks(batches, "piece"):
+        data, offsets = text_bytes(pieces)
+        sizes = np.diff(offsets) - SPAN + 1
+        starts, piece = ranges(offsets[:-1], sizes), pa.array(np.repeat(np.arange(len(sizes)), sizes))
+        yield _batch(
+            text_id=rows.column("text_id").take(piece),
+            whole=rows.column("whole").take(piece),
+            first=starts - np.repeat(offsets[:-1], sizes),
+            string=span_hashes(data, starts, starts + SPAN),
+        )
 
 
 def cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the runs and strings that ``wholes`` and ``strings`` name, and describe what is left."""
+    """Remove the runs that ``wholes`` names and the stretches of runs in ``parts``, and describe what is left."""
     for rows, texts in text_blocks(batches):
         data, offsets = text_bytes(texts)
         runs = find_runs(data, offsets)
-        repeated = np.isin(_within(runs.text, runs.whole), _listed(rows.column("wholes")))
-        first, last = runs.first[repeated], runs.last[repeated]
-        singles = _listed(rows.column("strings"))
-        if len(singles):
-            sizes = (runs.last - runs.first + 1)[~repeated]
-            starts, text = ranges(runs.first[~repeated], sizes), np.repeat(runs.text[~repeated], sizes)
-            starts = starts[np.isin(_within(text, span_hashes(data, starts, starts + SPAN)), singles)]
-            first, last = np.concatenate([first, starts]), np.concatenate([last, starts])
+        wholes, text = _listed(rows.column("wholes"))
+        repeated = np.isin(_within(runs.text, runs.whole), _within(text, _hashes(wholes)))
+        parts, text = _listed(rows.column("parts"))
+        there, place = _places(runs, text, _hashes(parts.field("whole")))
+        first, last = (
+            np.concatenate([ends[repeated], runs.first[place] + parts.field(name).to_numpy(zero_copy_only=False)[there].astype(np.int64)])
+            for name, ends in (("first", runs.first), ("last", runs.last))
+        )
         size = len(data) + 1
         removed = np.cumsum(np.bincount(first, minlength=size) - np.bincount(last + SPAN, minlength=size))[:-1] > 0
         begins = removed.copy()
@@ -167,18 +249,21 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         wholes.join(mixed, "anchor", "left").where("n > 1 or variants > 1").select("whole", "n", "text_id", "variants"), "runs"
     )
 
-    doubts = known.where("variants > 1").groupBy("text_id").agg(
-        F.collect_list(F.when(F.col("n") == 1, F.col("whole"))).alias("doubtful"),
-        F.collect_list(F.when(F.col("n") > 1, F.col("whole"))).alias("witness"),
-    )
-    strings = written(
-        long_texts.join(doubts, "text_id").mapInArrow(list_strings, "text_id long, string long, n long"), "strings"
-    )
-    twice = strings.groupBy("string").agg(F.sum("n").alias("total")).where("total > 1").select("string")
-    found = strings.where("text_id is not null").join(twice, "string").groupBy("text_id").agg(
-        F.collect_set("string").alias("strings")
+    doubt = F.struct("whole", (F.col("n") == 1).alias("lone"), (F.col("variants") > CROWD).alias("crowded"))
+    doubts = known.where("variants > 1").groupBy("text_id").agg(F.collect_list(doubt).alias("doubts"))
+    pieces = written(long_texts.join(doubts, "text_id").mapInArrow(list_pieces, PIECE_SCHEMA), "pieces")
+    groups = pieces.where("not crowded").groupBy("anchor").agg(
+        F.collect_set(F.struct("text_id", "whole", "at", "piece")).alias("pieces")
     )
+    compared = groups.select("pieces").mapInArrow(compare_pieces, PART_SCHEMA)
+
+    crowd = pieces.where("crowded").groupBy("whole", "piece").agg(F.min("text_id").alias("text_id"))
+    strings = crowd.mapInArrow(list_strings, "text_id long, whole long, first long, string long")
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    counted = strings.where("text_id is not null").join(twice, "string").select("text_id", "whole", "first", F.col("first").alias("last"))
+
+    parts = compared.unionByName(counted).groupBy("text_id").agg(F.collect_list(F.struct("whole", "first", "last")).alias("parts"))
     repeated = runs.select("text_id", "whole").join(known.where("n > 1").select("whole"), "whole")
     repeated = repeated.groupBy("text_id").agg(F.collect_set("whole").alias("wholes"))
-    marks = written(repeated.join(found, "text_id", "full"), "repeats")
-    return texts.join(marks, "text_id", "left").select("doc_id", "text", "wholes", "strings").mapInArrow(cut_repeats, RESULT_SCHEMA)
+    marks = written(repeated.join(parts, "text_id", "full"), "repeats")
+    return texts.join(marks, "text_id", "left").select("doc_id", "text", "wholes", "parts").mapInArrow(cut_repeats, RESULT_SCHEMA)

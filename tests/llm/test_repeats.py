@@ -6,7 +6,11 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
+from prairie.llm import repeats
 from prairie.llm.repeats import SPAN, remove_repeats
+from prairie.llm.string_order import sorted_numbers
 
 SCHEMA = "doc_id long, text string, text_id int, n int, whole string, strings string"
 
@@ -29,7 +33,16 @@ def _found(spark, texts):
     return sorted(map(tuple, remove_repeats(rows).collect()))
 
 
-def test_repeats_equal_those_counted_by_hand(spark):
+def test_strings_come_in_byte_order():
+    pick = random.Random(2)
+    strings = [b"", b"", b"a" * 40, b"a" * 41]
+    strings += [b"a" * pick.randint(0, 30) + bytes(pick.choices(b"ab\0", k=pick.randint(0, 9))) for _ in range(500)]
+    assert [strings[i] for i in sorted_numbers(strings)] == sorted(strings)
+
+
+@pytest.mark.parametrize("crowd", [3, repeats.CROWD])
+def test_repeats_equal_those_counted_by_hand(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     pick = random.Random(5)
 
     def prose(n):
