@@ -44,14 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("population")
     p.add_argument("out")
     p.add_argument("--box-out")
-    p.add_argument("--on-short", default="fail", choices=["fail", "drop"])
+    p.add_argument("--on-short", default="keep", choices=["keep", "fail", "drop"])
     p.add_argument("--single-file", action="store_true")
 
     p = sub.add_parser("state-count", help="claim rows of one state")
     p.add_argument("claims")
     p.add_argument("out")
     p.add_argument("--state", default="CA")
-    p.add_argument("--on-short", default="fail", choices=["fail", "drop"])
+    p.add_argument("--on-short", default="keep", choices=["keep", "fail", "drop"])
 
     p = sub.add_parser("name-prefix", help="claim lines whose name starts with a prefix")
     p.add_argument("claims")
@@ -62,20 +62,20 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("valid-checkups", help="valid checkup claims")
     p.add_argument("claims")
     p.add_argument("out")
-    p.add_argument("--on-short", default="fail", choices=["fail", "drop"])
+    p.add_argument("--on-short", default="keep", choices=["keep", "fail", "drop"])
     p.add_argument("--single-file", action="store_true")
 
     p = sub.add_parser("validate-claims", help="valid and quarantined claim rows")
     p.add_argument("claims")
     p.add_argument("valid_out")
     p.add_argument("quarantine_out")
-    p.add_argument("--on-short", default="fail", choices=["fail", "drop"])
+    p.add_argument("--on-short", default="keep", choices=["keep", "fail", "drop"])
 
     p = sub.add_parser("treatment-table", help="catalog table of provider treatments")
     p.add_argument("claims")
     p.add_argument("--table", default="prov_treatment")
     p.add_argument("--path")
-    p.add_argument("--on-short", default="fail", choices=["fail", "drop"])
+    p.add_argument("--on-short", default="keep", choices=["keep", "fail", "drop"])
 
     p = sub.add_parser("tornado-report", help="top states and histogram per year")
     p.add_argument("out")

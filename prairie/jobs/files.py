@@ -4,19 +4,24 @@ These are the runnable forms of the analyses, taking input and output paths
 (see ``python -m prairie --help``). Inputs may be files, folders or globs,
 plain or gzip. Every output folder must not exist yet; a job never writes
 over an earlier result.
+
+Claim lines too short for all their fields are kept by default, with NULL in the
+missing ones, so a job sees every line whose needed fields are there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from prairie.functions.fields import field, split_fields
+from prairie.functions.lookups import CLAIM_FIELDS
 from prairie.plans import claims as claim_plans
 from prairie.plans import ratios as ratio_plans
 from prairie.plans import storms as storm_plans
+from prairie.operators.filters import filter_name_prefix
 from prairie.operators.quality import split_valid
 from prairie.sources.claims import (
     land_claims,
@@ -38,7 +43,7 @@ def _claims(spark: SparkSession, paths: Paths, on_short: str) -> DataFrame:
 
 
 def provider_ratios(spark: SparkSession, claims: Paths, population: Paths, out: str,
-                    box_out: str | None = None, on_short: str = "fail",
+                    box_out: str | None = None, on_short: str = "keep",
                     single_file: bool = False) -> DataFrame:
     """Write seniors per provider as TSV in ratio order; return the box statistics.
 
@@ -58,7 +63,7 @@ def provider_ratios(spark: SparkSession, claims: Paths, population: Paths, out:
 
 
 def state_claim_count(spark: SparkSession, claims: Paths, out: str, state: str = "CA",
-                      on_short: str = "fail") -> int:
+                      on_short: str = "keep") -> int:
     """Count claim rows of one state (exact match); write and return the count."""
     counted = claim_plans.state_claim_count(_claims(spark, claims, on_short), state)
     write_tsv(counted, out, single_file=True)
@@ -70,14 +75,15 @@ def name_prefix_export(spark: SparkSession, claims: Paths, out: str, prefix: str
                        single_file: bool = False) -> int:
     """Write every claim line whose name starts with ``prefix``; return how many.
 
-    All fields of each line are kept; a short line is written as it was read.
+    Each line is written as it was read, whatever its number of fields.
     """
-    rows = parse_claim_lines(read_claim_lines(spark, claims), on_short="keep")
-    subset = claim_plans.name_subset(rows, prefix)
+    name = field(split_fields(F.col("line"), "\t"), CLAIM_FIELDS.index("last_org_name"))
+    lines = read_claim_lines(spark, claims).withColumn("last_org_name", name)
+    subset = filter_name_prefix(lines, prefix).select("line")
     return write_records(subset, out, single_file=single_file)
 
 
-def valid_checkups_export(spark: SparkSession, claims: Paths, out: str, on_short: str = "fail",
+def valid_checkups_export(spark: SparkSession, claims: Paths, out: str, on_short: str = "keep",
                           single_file: bool = False) -> int:
     """Write valid checkup claims (eight columns, tab-separated); return how many."""
     valid = claim_plans.valid_checkups(_claims(spark, claims, on_short))
@@ -85,7 +91,7 @@ def valid_checkups_export(spark: SparkSession, claims: Paths, out: str, on_short
 
 
 def validate_claims(spark: SparkSession, claims: Paths, valid_out: str, quarantine_out: str,
-                    on_short: str = "fail") -> dict:
+                    on_short: str = "keep") -> dict:
     """Write valid claim rows and quarantined rows (with failed rule names) as Parquet.
 
     The eight checked columns are kept as written; quarantined rows add
@@ -93,25 +99,19 @@ def validate_claims(spark: SparkSession, claims: Paths, valid_out: str, quaranti
     Returns the number of rows written to each.
     """
     rows = project_claims(_claims(spark, claims, on_short), "validation")
-    # Both outputs come from the same rows: keep them (spilling to disk) so the
-    # text is read once.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, quarantined = split_valid(rows)
-        counts = {}
-        for name, frame, path in (("valid", valid, valid_out),
-                                  ("quarantined", quarantined, quarantine_out)):
-            observation = Observation(f"{name}_rows")
-            frame.observe(observation, F.count(F.lit(1)).alias("n")) \
-                .write.mode("errorifexists").parquet(path)
-            counts[name] = int(observation.get["n"])
-    finally:
-        rows.unpersist()
+    valid, quarantined = split_valid(rows)
+    counts = {}
+    for name, frame, path in (("valid", valid, valid_out),
+                              ("quarantined", quarantined, quarantine_out)):
+        observation = Observation(f"{name}_rows")
+        frame.observe(observation, F.count(F.lit(1)).alias("n")) \
+            .write.mode("errorifexists").parquet(path)
+        counts[name] = int(observation.get["n"])
     return counts
 
 
 def provider_treatment_table(spark: SparkSession, claims: Paths, table: str = "prov_treatment",
-                             path: str | None = None, on_short: str = "fail") -> dict:
+                             path: str | None = None, on_short: str = "keep") -> dict:
     """Overwrite the treatment table; report the tables, its row count and a preview.
 
     Returns ``{"tables": [...], "total_cnt": n, "preview": [rows]}``, the

@@ -38,14 +38,15 @@ def read_storm_files(spark: SparkSession, paths: str | Iterable[str], year: int
 
     ``year`` labels every file read by this call; without it the label is
     taken from each file's path with ``year_pattern`` (first group), so it may
-    sit in the file name or in a folder name.
+    sit in the file name or in a folder name. A file without a label stops the job.
     """
     lines = read_lines(spark, paths, with_path=year is None)
     if year is not None:
         label = F.lit(int(year))
     else:
         found = F.regexp_extract(F.col("file_path"), year_pattern, 1)
-        label = F.when(found != F.lit(""), found).try_cast("int")
+        missing = F.concat(F.lit("no year label in the path of "), F.col("file_path"))
+        label = F.when(found != F.lit(""), found).otherwise(F.raise_error(missing))
     return lines.select(label.cast("int").alias("year"), "source_file", "line")
 
 

@@ -21,16 +21,17 @@ def as_path_list(paths: str | Iterable[str]) -> list[str]:
 
 def read_lines(spark: SparkSession, paths: str | Iterable[str],
                with_path: bool = False) -> DataFrame:
-    """One row per text line: ``source_file`` (file name) and ``line``.
+    """One row per text line: ``source_file`` and ``line``.
 
-    Blank lines are kept as ''. Only the file name is kept, not the folder,
-    so the same file read from two places reports alike; ``with_path`` adds
-    the full ``file_path`` as well.
+    ``source_file`` is the value of a ``source_file=...`` folder where the input has
+    them, else the full path, so files of one name in different folders stay apart.
+    Blank lines are kept as ''. ``with_path`` adds the full ``file_path`` as well.
     """
     raw = spark.read.text(as_path_list(paths))
     extra = [F.col("_metadata.file_path").alias("file_path")] if with_path else []
+    name = "source_file" if "source_file" in raw.columns else "_metadata.file_path"
     return raw.select(
-        F.col("_metadata.file_name").alias("source_file"),
+        F.col(name).cast("string").alias("source_file"),
         F.col("value").alias("line"),
         *extra,
     )

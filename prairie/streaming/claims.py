@@ -8,7 +8,6 @@ tuples not yet present (upsert).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +24,10 @@ def validate_batch(batch: DataFrame, batch_id: int, valid_path: str,
     Output goes to ``batch_id=<n>`` folders in overwrite mode, so running a
     batch twice leaves one copy of its rows.
     """
-    rows = batch.select(*VALIDATION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid_claims(rows).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
-        quarantine_claims(rows).write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}")
-    finally:
-        rows.unpersist()
+    rows = batch.select(*VALIDATION_COLUMNS)
+    valid_claims(rows).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
+    quarantine_claims(rows).write.mode("overwrite").parquet(
+        f"{quarantine_path}/batch_id={batch_id}")
 
 
 def start_claim_validation(spark: SparkSession, source: str, valid_path: str,

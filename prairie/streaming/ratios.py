@@ -19,9 +19,9 @@ from prairie.streaming.sources import claim_stream, start
 
 
 def write_ratios(counts: DataFrame, seniors: DataFrame, out: str) -> None:
-    """Rewrite the ratio output from the current provider counts."""
+    """Rewrite the ratio output from the current provider counts: about 100 rows, in one file."""
     ratios = seniors_per_provider(join_population(counts, seniors)).select(*RATIO_COLUMNS)
-    ratios.orderBy("ratio", "state", "provider_group").write.mode("overwrite").parquet(out)
+    ratios.repartition(1).write.mode("overwrite").parquet(out)
 
 
 def start_provider_ratios(spark: SparkSession, source: str, seniors: DataFrame, out: str,

@@ -9,6 +9,7 @@ job's result.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 import pytest
@@ -19,6 +20,8 @@ from prairie.functions.fields import trailing_text
 from prairie.functions.lookups import CLAIM_FIELDS, POPULATION_FIELDS
 from prairie.jobs import claims, files, ratios, storms
 from prairie.sources import tables
+from prairie.sources.claims import read_claim_lines, short_claim_lines
+from prairie.sources.storms import read_storm_files
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +45,7 @@ def _rows(df):
 def test_provider_ratios_file_job(spark, text_inputs, sf001):
     out = f"{text_inputs}/out-ratios"
     box = files.provider_ratios(spark, f"{text_inputs}/claims", f"{text_inputs}/population",
-                                out, box_out=f"{out}-box", on_short="drop")
+                                out, box_out=f"{out}-box")
     saved = spark.read.option("sep", "\t").option("header", True).schema(
         "state string, provider_group string, seniors bigint, providers bigint, ratio double"
     ).csv(out)
@@ -50,17 +53,43 @@ def test_provider_ratios_file_job(spark, text_inputs, sf001):
     assert _rows(saved) == _rows(expected)
     assert box.count() == expected.select("provider_group").distinct().count()
     with pytest.raises(Exception):
-        files.provider_ratios(spark, f"{text_inputs}/claims", f"{text_inputs}/population", out,
-                              on_short="drop")
+        files.provider_ratios(spark, f"{text_inputs}/claims", f"{text_inputs}/population", out)
 
 
 def test_state_count_file_job(spark, text_inputs, sf001):
-    n = files.state_claim_count(spark, f"{text_inputs}/claims", f"{text_inputs}/out-ca",
-                                on_short="drop")
-    expected = claims.california_claim_count(spark, sf001).first().total_cnt
-    text_rows = tables.provider_services(spark, sf001).where(F.col("hcpcs_code").isNull() &
-                                                             (F.col("state") == "CA")).count()
-    assert n == expected - text_rows
+    n = files.state_claim_count(spark, f"{text_inputs}/claims", f"{text_inputs}/out-ca")
+    assert n == claims.california_claim_count(spark, sf001).first().total_cnt
+
+
+def _claim_line(n_fields: int) -> str:
+    """A made-up claim line from California, cut or continued to ``n_fields`` fields."""
+    fields = ["1", "Ames", *["x"] * 9, "CA", *["x"] * 40]
+    return "\t".join(fields[:n_fields])
+
+
+def test_text_jobs_lose_no_line(spark, scratch_root):
+    folder = f"{scratch_root}/lengths-{uuid.uuid4().hex[:8]}"
+    lines = ["", *map(_claim_line, (12, 14, 16, 27))]
+    for part in ("a", "b"):
+        os.makedirs(f"{folder}/in/{part}")
+        with open(f"{folder}/in/{part}/claims.txt", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    one = f"{folder}/in/a/claims.txt"
+    assert files.state_claim_count(spark, one, f"{folder}/ca") == 4
+    assert files.name_prefix_export(spark, one, f"{folder}/names") == 4
+    assert sorted(r.value for r in spark.read.text(f"{folder}/names").collect()) == sorted(lines[1:])
+    counts = files.validate_claims(spark, one, f"{folder}/valid", f"{folder}/bad")
+    assert counts == {"valid": 0, "quarantined": 5}
+    short = short_claim_lines(read_claim_lines(spark, [f"{folder}/in/a", f"{folder}/in/b"])).collect()
+    assert [(r.n_lines, r.n_short) for r in short] == [(5, 4), (5, 4)]
+
+
+def test_storm_file_without_a_year_is_named(spark, scratch_root):
+    folder = tempfile.mkdtemp(dir=scratch_root)
+    with open(f"{folder}/unlabelled.csv", "w") as file:
+        file.write(",".join(["x"] * 13) + "\n")
+    with pytest.raises(Exception, match="unlabelled.csv"):
+        read_storm_files(spark, f"{folder}/unlabelled.csv").collect()
 
 
 def test_name_prefix_file_job(spark, text_inputs, sf001):
@@ -74,7 +103,7 @@ def test_name_prefix_file_job(spark, text_inputs, sf001):
 
 def test_valid_checkups_file_job(spark, text_inputs, sf001):
     out = f"{text_inputs}/out-checkups"
-    n = files.valid_checkups_export(spark, f"{text_inputs}/claims", out, on_short="drop")
+    n = files.valid_checkups_export(spark, f"{text_inputs}/claims", out)
     assert n == claims.valid_checkups_export(spark, sf001).count()
     back = spark.read.option("sep", "\t").csv(out)
     assert len(back.columns) == 8
@@ -83,7 +112,7 @@ def test_valid_checkups_file_job(spark, text_inputs, sf001):
 def test_treatment_table_file_job(spark, text_inputs, sf001):
     name = f"prov_treatment_{uuid.uuid4().hex[:6]}"
     report = files.provider_treatment_table(spark, f"{text_inputs}/claims", name,
-                                            path=f"{text_inputs}/table-{name}", on_short="drop")
+                                            path=f"{text_inputs}/table-{name}")
     assert name in report["tables"]
     assert report["total_cnt"] == claims.provider_treatment_table(spark, sf001).count()
     assert len(report["preview"]) == min(5, report["total_cnt"])
@@ -111,11 +140,11 @@ def test_tornado_compare_cli(spark, text_inputs, sf001):
 
 def test_validate_claims_file_job(spark, text_inputs, sf001):
     counts = files.validate_claims(spark, f"{text_inputs}/claims", f"{text_inputs}/out-valid",
-                                   f"{text_inputs}/out-bad", on_short="drop")
+                                   f"{text_inputs}/out-bad")
     valid = spark.read.parquet(f"{text_inputs}/out-valid")
     bad = spark.read.parquet(f"{text_inputs}/out-bad")
     assert counts == {"valid": valid.count(), "quarantined": bad.count()}
-    landed = tables.provider_services(spark, sf001).where(F.col("hcpcs_code").isNotNull())
+    landed = tables.provider_services(spark, sf001)
     assert counts["valid"] + counts["quarantined"] == landed.count()
     # Rows too short to reach the code fail R8 in the table, so both sides agree.
     assert _rows(valid) == _rows(claims.valid_claim_rows(spark, sf001))
