@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from prairie.llm import (
     decontamination,
+    language_model,
     mixing,
     near_duplicates,
     pseudonyms,
@@ -108,3 +109,8 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere too."""
     return repeats.remove_repeats(documents(spark, folder))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every text, under a model learned from the texts outside fold 1."""
+    return language_model.score_texts(documents(spark, folder), fold() == 1)
