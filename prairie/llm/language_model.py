@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from prairie.llm.storage import written
 from prairie.llm.texts import find_words, mix, ranges, span_hashes, text_blocks, text_bytes
 
-MAX_CODED = 1 << 16
+MAX_CODED = 1 << 17
 N_COMMON = 32
 BYTES_BACK = (2, 3, 4)
 N_CONTEXTS = 3
@@ -42,6 +42,7 @@ SLOT_BITS = 20
 N_SLOTS = 2 * N_CONTEXTS << SLOT_BITS  #: words and bytes have slots for each context
 TASK_TOKENS = 1 << 24
 BLOCK_BYTES = 1 << 18
+REFRESH_BLOCKS = 6
 CODE_BITS = 31
 PRIOR = 0.4
 END = np.uint64(0x656E64)  #: stands for the closing token among word hashes
@@ -179,7 +180,6 @@ def bits_of(kind: int, symbols: Symbols) -> Iterator[tuple[int, np.ndarray, np.n
         n = int(np.count_nonzero(symbols.lengths > depth))
         node = symbols.codes[:n] >> np.uint32(CODE_BITS - depth)
         slots = symbols.contexts[:, :n] ^ (node * np.uint32(0x9E3779B1))
-        slots ^= slots >> np.uint32(15)
         slots *= np.uint32(0x85EBCA6B)
         slots >>= np.uint32(32 - SLOT_BITS)
         yield depth, slots + part, symbols.codes[:n] >> np.uint32(CODE_BITS - 1 - depth) & np.uint32(1)
@@ -195,18 +195,35 @@ def first_weights() -> np.ndarray:
     return np.full((2, CODE_BITS, N_CONTEXTS), 0.4, dtype=np.float32)
 
 
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """What each slot says for a 1."""
+    zeros, ones = (counts.view(np.int32)[half::2].astype(np.float32) + np.float32(PRIOR) for half in (0, 1))
+    return np.log(ones / zeros)
+
+
 class Learner:
-    """Counts and weights of one task, refined block by block."""
+    """Counts and weights of one task, refined block by block.
+
+    Predictions use the counts as they were some blocks ago, and the latest weights.
+    """
 
     def __init__(self):
+        self.blocks = 0
         self.counts = np.zeros(N_SLOTS, dtype=np.int64)
+        self.opinions = np.zeros(N_SLOTS, dtype=np.float32)
         self.weights = first_weights()
         self.seen = np.zeros(self.weights.shape)
 
-    def learn(self, kind: int, symbols: Symbols) -> None:
+    def learn(self, block: tuple[Symbols, Symbols]) -> None:
+        for kind, symbols in enumerate(block):
+            self.refine(kind, symbols)
+        self.blocks += 1
+        if self.blocks <= REFRESH_BLOCKS or self.blocks % REFRESH_BLOCKS == 0:
+            self.opinions = log_odds(self.counts)
+
+    def refine(self, kind: int, symbols: Symbols) -> None:
         for depth, slots, bits in bits_of(kind, longest_first(symbols)[1]):
-            found = np.take(self.counts, slots).view(np.int32).astype(np.float32) + np.float32(PRIOR)
-            opinions = np.log(found[:, 1::2] / found[:, ::2])
+            opinions = np.take(self.opinions, slots)
             weights = self.weights[kind, depth]
             missed = bits.astype(np.float32) - 1 / (1 + np.exp(-np.clip(weights @ opinions, -20, 20)))
             bend = np.einsum("ij,ij->i", opinions, opinions) / 4
@@ -252,8 +269,7 @@ def train(texts: DataFrame, codes: WordCodes, n_tokens: int) -> Model:
         for _, block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             tokens = read_tokens(block)
             entries = shared.value.find(tokens.hashes)
-            for kind, symbols in enumerate(symbols_of(tokens, shared.value, entries)):
-                learner.learn(kind, symbols)
+            learner.learn(symbols_of(tokens, shared.value, entries))
         yield from learner.report()
 
     tasks = max(context.defaultParallelism, n_tokens // TASK_TOKENS)
@@ -317,7 +333,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=SCORE_COLUMNS)
 
-    scored = chosen.mapInArrow(score, ", ".join(map(" ".join, zip(SCORE_COLUMNS, SCORE_TYPES, strict=True)))).withColumn("row", F.monotonically_increasing_id())
+    schema = ", ".join(map(" ".join, zip(SCORE_COLUMNS, SCORE_TYPES, strict=True)))
+    scored = chosen.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
     scored = written(scored, "text-scores")
     rare = scored.select("row", F.inline("rare")).withColumnRenamed("n", "times")
     frequency = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / floor)

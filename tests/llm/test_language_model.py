@@ -65,9 +65,8 @@ def test_probabilities_of_all_next_words_add_up_to_one_at_most():
     falling = np.argsort(-n)
     codes = language_model.WordCodes(words[falling], n[falling], len(tokens.hashes))
     learner = language_model.Learner()
-    learner.learn(0, language_model.symbols_of(tokens, codes, codes.find(tokens.hashes))[0])
-    zeros, ones = learner.counts.view(np.int32).reshape(-1, 2).T
-    model = language_model.Model(np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32), learner.weights)
+    learner.learn(language_model.symbols_of(tokens, codes, codes.find(tokens.hashes)))
+    model = language_model.Model(learner.opinions, learner.weights)
     everything = language_model.Symbols(codes.codes, codes.lengths, np.zeros((3, len(codes.codes)), np.uint32))
     assert 0.5 < np.exp(-model.cost(0, everything)).sum() <= 1.001
 
