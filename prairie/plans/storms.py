@@ -66,12 +66,12 @@ def _year_counts(lines: DataFrame) -> DataFrame:
 
 def state_year_counts(lines: DataFrame) -> DataFrame:
     """Tornado lines per year and state: every year present times the 50 names, 0 if none."""
-    per = _year_counts(lines)
-    years = per.select("year").distinct()
-    counts = per.where(F.col("state").isNotNull())
-    filled = fill_domain(counts, "state", list(STATE_NAMES), groups=years,
-                         fill={"tornado_count": 0})
-    return filled.select("year", "state", F.col("tornado_count").cast("bigint"))
+    known = F.when(F.col("state").isNotNull(), F.struct("state", "tornado_count"))
+    by_year = _year_counts(lines).groupBy("year").agg(
+        F.map_from_entries(F.collect_list(known)).alias("counts"))
+    listed = by_year.withColumn("state", F.explode(F.array(*map(F.lit, STATE_NAMES))))
+    count = F.coalesce(F.try_element_at("counts", F.col("state")), F.lit(0))
+    return listed.select("year", "state", count.cast("bigint").alias("tornado_count"))
 
 
 def top_states_by_year(counts: DataFrame, k: int = 5) -> DataFrame:
