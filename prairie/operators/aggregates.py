@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prairie.operators.joins import fill_domain
 
 
 def count_rows(df: DataFrame, name: str = "total_cnt") -> DataFrame:
@@ -161,10 +160,8 @@ def histogram(df: DataFrame, value: str, lo: int = 0, hi: int = 160, width: int
     v = F.col(value)
     index = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
     in_range = (v >= F.lit(lo)) & (v <= F.lit(hi))
-    counted = (df.where(in_range).select(*by, index.alias("_bin"))
-               .groupBy(*by, "_bin").agg(F.count(F.lit(1)).alias("n")))
-    groups = df.select(*by).distinct() if by else None
-    filled = fill_domain(counted, "_bin", list(range(bins)), groups=groups, fill={"n": 0})
+    counts = F.array(*(F.count_if(in_range & (index == i)) for i in range(bins)))
+    filled = df.groupBy(*by).agg(counts.alias("_n")).select(*by, F.posexplode("_n").alias("_bin", "n"))
     return filled.select(
         *by,
         (F.lit(lo) + F.col("_bin") * F.lit(width)).cast("int").alias("bin_lo"),
