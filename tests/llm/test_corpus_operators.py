@@ -84,6 +84,15 @@ def test_leaks_survive_other_values_but_not_mixed_up_ones(spark):
     assert {(r.doc_id, r.item_id, r.n_changed > 0) for r in found} == {(0, 9, False), (1, 9, True)}
 
 
+def test_leaks_are_found_at_every_offset_with_other_names_opening_sentences(spark):
+    item = "Tom buys 5 red apples on Monday. Ann buys 3 green apples on Tuesday."
+    changed = "Bob buys 7 red apples on Friday. Eve buys 4 green apples on Sunday."
+    texts = ["so " * offset + changed for offset in range(11)]
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    found = decontamination.find_leaks(_documents(spark, texts), items).collect()
+    assert sorted(r.doc_id for r in found) == list(range(11))
+
+
 # The personal data below is made up for the test.
 PRIVATE = "call +1 (555) 010-7788 or mail jo.doe7@mail.example.com from 10.20.30.40 on 1999-12-31, card 4111 1111 1111 1111"
 
