@@ -93,6 +93,13 @@ def test_leaks_are_found_at_every_offset_with_other_names_opening_sentences(spar
     assert sorted(r.doc_id for r in found) == list(range(11))
 
 
+def test_short_items_leak_as_a_whole_only(spark):
+    texts = ["they asked which river flows through old Vienna today", "which river flows through new towns"]
+    items = spark.createDataFrame([(9, "which river flows through old Vienna")], "item_id long, text string")
+    found = decontamination.find_leaks(_documents(spark, texts), items).collect()
+    assert [(r.doc_id, r.share, r.n_changed) for r in found] == [(0, 1.0, 0)]
+
+
 # The personal data below is made up for the test.
 PRIVATE = "call +1 (555) 010-7788 or mail jo.doe7@mail.example.com from 10.20.30.40 on 1999-12-31, card 4111 1111 1111 1111"
 
