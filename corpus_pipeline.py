@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from prairie.llm import decontamination, mixing, near_duplicates, queries, toxicity
 from prairie.llm.storage import written
 
+KEEP_ALL_EPOCHS = 2.0  #: room to bring a domain down to half its share while every document stays
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity classifier rejects."""
@@ -34,8 +36,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that domains come near their target weights."""
-    return mixing.draw_copies(docs, queries.domain_mix(docs, sf_dir))
+    """Repeat documents so that domains reach their target weights, and leave none out.
+
+    Toxic text has no target: an earlier stage removes it, and what it missed is not to be repeated.
+    """
+    targets = {name: weight for name, weight in queries.DOMAIN_WEIGHTS.items() if name != "toxic"}
+    return mixing.draw_copies(docs, queries.domain_mix(docs, sf_dir, targets, KEEP_ALL_EPOCHS, least_rate=1.0))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

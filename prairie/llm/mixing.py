@@ -1,10 +1,11 @@
 """Mixing a corpus to target domain weights when documents only partly belong to a domain.
 
-A classifier trained on labelled rows gives every document a probability for each domain.
-Document rates, the expected number of copies, start equal and are then fitted by projected
-gradient steps, so that the expected tokens of each domain come as near to their targets, in
-the sense of least squares, as the bounds on the rates allow. Each step sums over all
-documents in Spark; only one number per domain reaches the driver.
+A classifier trained on labelled rows gives every document a probability for each domain, by
+its bytes and by words that mark a domain.
+Document rates, the expected number of copies, start equal and are then fitted by Newton's
+method, so that the expected tokens of each domain come as near to their targets, in the
+sense of least squares, as the bounds on the rates allow. Each step sums over all documents
+in Spark; only a few numbers per pair of domains reach the driver.
 
 Defined cases: a null or empty text has no tokens and does not sway the fit; repeated rows
 count and are drawn each; a domain without labelled rows gets no documents; an empty table
@@ -21,12 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prairie.llm.storage import written
-from prairie.llm.texts import find_words, text_blocks, text_bytes
+from prairie.llm.texts import find_words, span_hashes, text_blocks, text_bytes
 
 MAX_LABELLED = 10_000
 MAX_STEPS = 40
-CLOSE_ENOUGH = 1e-3
+CLOSE_ENOUGH = 1e-4
+CHARGE = 1e-5
+STEP_LENGTHS = 0.25 ** np.arange(10)
 COPIES = "copies_drawn"
+MAX_MARKS = 256
+MIN_RATING = 10.0  #: a word without bearing on the domain hardly ever passes
+#: ASCII letters in lower case, other ASCII characters but digits as spaces.
+PLAIN = np.array([ord(chr(i).lower() if chr(i).isalnum() else " ") for i in range(128)] + list(range(128, 256)), np.uint8)
 
 
 def byte_profile(texts: pa.Array) -> np.ndarray:
@@ -38,45 +45,90 @@ def byte_profile(texts: pa.Array) -> np.ndarray:
     return profile
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words without punctuation, and the text of each."""
+    data, offsets = text_bytes(texts)
+    data = PLAIN[data]
+    words = find_words(data, offsets)
+    return span_hashes(data, words.starts, words.ends), np.repeat(np.arange(len(texts)), np.diff(words.first))
+
+
+def features(texts: pa.Array, marks: np.ndarray) -> np.ndarray:
+    """The byte profile of each text, and 1 for each of the sorted ``marks`` among its words."""
+    found = np.zeros((len(texts), len(marks)))
+    if len(marks):
+        hashes, text = plain_words(texts)
+        place = np.searchsorted(marks, hashes).clip(max=len(marks) - 1)
+        hits = marks[place] == hashes
+        found[text[hits], place[hits]] = 1
+    return np.hstack([found, byte_profile(texts)])
+
+
+def choose_marks(labelled: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words whose texts' domains differ most from those of all texts."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_blocks(batches):
+            hashes, text = plain_words(texts)
+            columns = [rows.column("domain").take(pa.array(text)), pa.array(hashes.view(np.int64)), pa.array(text)]
+            once = pa.Table.from_arrays(columns, names=["domain", "word", "text"]).group_by(["domain", "word", "text"])
+            yield from once.aggregate([]).select(["domain", "word"]).to_batches()
+
+    sizes = {row.domain: row["count"] for row in labelled.groupBy("domain").count().collect()}
+    if len(sizes) < 2:
+        return np.zeros(0, np.uint64)
+    words = labelled.select("text", "domain").mapInArrow(split, "domain string, word long")
+    counts = words.groupBy("word").pivot("domain", list(sizes)).count().na.fill(0)
+    total = sum((F.col(f"`{name}`") for name in sizes), F.lit(0))
+    rating = F.lit(0.0)
+    for name, n in sizes.items():
+        own = F.col(f"`{name}`")
+        rating += F.when(own > 0, own * F.log(own / (total * (n / sum(sizes.values()))))).otherwise(0)
+    rated = counts.select("word", rating.alias("rating")).where(F.col("rating") >= MIN_RATING)
+    best = rated.orderBy(F.desc("rating"), "word").limit(MAX_MARKS).collect()
+    return np.sort(np.array([row.word for row in best], dtype=np.int64).view(np.uint64))
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def fit_classifier(labelled: DataFrame, domains: list[str]) -> np.ndarray:
-    """Softmax regression weights from rows of text and domain, ``MAX_LABELLED`` at most."""
+def fit_classifier(labelled: DataFrame, domains: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Marking words and softmax regression weights from ``MAX_LABELLED`` rows of text and domain at most."""
+    marks = choose_marks(labelled)
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
-            found = byte_profile(texts).astype(np.float32)
+            found = features(texts, marks).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("domain"), pa.array([x.tobytes() for x in found], pa.binary())], names=["domain", "profile"]
             )
 
     rows = labelled.select("text", "domain").mapInArrow(profile, "domain string, profile binary").collect()
-    weights = np.zeros((257, len(domains)))
+    weights = np.zeros((len(marks) + 257, len(domains)))
     weights[-1] = -50.0
     if not rows:
-        return weights
+        return marks, weights
     x = np.stack([np.frombuffer(row.profile, dtype=np.float32) for row in rows]).astype(float)
     y = np.array([[row.domain == name for name in domains] for row in rows], dtype=float)
     present = y.any(axis=0)
     weights[-1, present] = 0.0
-    momentum = np.zeros_like(weights)
+    momentum, pace = np.zeros_like(weights), min(2.0, 2 / np.linalg.eigvalsh(x.T @ x / len(x))[-1])
     for _ in range(400):
         slope = x.T @ (y - softmax(x @ weights)) / len(x)
         slope[:, ~present] = 0
         momentum = 0.9 * momentum + slope
-        weights += 2.0 * momentum
-    return weights
+        weights += pace * momentum
+    return marks, weights
 
 
-def domain_posteriors(documents: DataFrame, weights: np.ndarray) -> DataFrame:
+def domain_posteriors(documents: DataFrame, marks: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Each document's words and its probability of belonging to each domain."""
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
-            posteriors = softmax(byte_profile(texts) @ weights)
+            posteriors = softmax(features(texts, marks) @ weights)
             lists = pa.ListArray.from_arrays(
                 np.arange(len(texts) + 1, dtype=np.int32) * weights.shape[1], pa.array(posteriors.ravel())
             )
@@ -88,19 +140,14 @@ def domain_posteriors(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 class Rates:
-    """Document rates as the outcome of the steps taken so far, within bounds."""
+    """Document rates within bounds: equal ones, less what the document's domains cost."""
 
-    def __init__(self, start: float, least: float, most: float):
+    def __init__(self, start: float, least: float, most: float, width: int):
         self.start, self.least, self.most = start, least, most
-        self.steps: list[np.ndarray] = []
+        self.prices = np.zeros(width)
 
-    def of(self, domains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's rate, and the point ahead of it where the next slope is taken."""
-        rates = ahead = np.full(len(domains), np.clip(self.start, self.least, self.most))
-        for i, step in enumerate(self.steps):
-            before, rates = rates, np.clip(ahead - domains @ step, self.least, self.most)
-            ahead = rates + i / (i + 3) * (rates - before)
-        return rates, ahead
+    def of(self, domains: np.ndarray, prices: np.ndarray | None = None) -> np.ndarray:
+        return np.clip(self.start - domains @ (self.prices if prices is None else prices), self.least, self.most)
 
 
 def _columns(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,29 +155,43 @@ def _columns(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray, epochs: float, least: float, most: float) -> Rates:
-    """Projected gradient descent with momentum, from equal rates."""
-    rates, width, last = Rates(epochs, least, most), len(targets), np.inf
+    """Newton's method on the domains' prices; every pass tries steps of several lengths.
+
+    The function to minimise is the convex dual of the least change of rates that meets the
+    targets. A slight charge on prices keeps them finite where no rates within bounds do.
+    """
+    width = len(targets)
+    rates, tried, best, length = Rates(epochs, least, most, width), np.zeros((1, width)), np.inf, 2 + width + width**2
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, overlap = np.zeros(width), np.zeros((width, width))
+        sums = np.zeros((len(tried), length))
         for batch in batches:
             domains, n_tokens = _columns(batch, width)
-            tokens += (n_tokens * rates.of(domains)[1]) @ domains
-            overlap += (domains * n_tokens[:, None]).T @ domains
-        yield pa.RecordBatch.from_pydict({"sums": [np.concatenate([tokens, overlap.ravel()]).tobytes()]})
+            for i, prices in enumerate(tried):
+                found = rates.of(domains, prices)
+                free = n_tokens * ((found > least) & (found < most))
+                value = -n_tokens @ ((found - epochs) ** 2 / 2 + found * (domains @ prices))
+                overlap = (domains * free[:, None]).T @ domains
+                sums[i] += np.concatenate([[n_tokens.sum(), value], (n_tokens * found) @ domains, overlap.ravel()])
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
 
     for _ in range(MAX_STEPS):
         parts = members.coalesce(64).mapInArrow(add_up, "sums binary").collect()
-        sums = np.sum([np.frombuffer(row.sums) for row in parts], axis=0) if parts else np.zeros(width + width**2)
-        overlap = sums[width:].reshape(width, width)
-        total = overlap.sum()
-        if not total:
+        sums = sum((np.frombuffer(row.sums).reshape(-1, length) for row in parts), np.zeros((len(tried), length)))
+        if not sums[0, 0]:
+            break
+        sums = sums[:, 1:] / sums[0, 0]
+        values = sums[:, 0] + epochs * tried @ targets + CHARGE / 2 * (tried**2).sum(axis=1)
+        chosen = int(values.argmin())
+        if values[chosen] >= best:
             break
-        excess = sums[:width] / total - epochs * targets
-        if np.abs(excess).max() < CLOSE_ENOUGH or np.abs(excess - last).max() < CLOSE_ENOUGH / 10:
+        best, rates.prices = values[chosen], tried[chosen]
+        excess = sums[chosen, 1 : width + 1] - epochs * targets
+        slope = excess - CHARGE * rates.prices
+        if np.abs(slope).max() < CLOSE_ENOUGH:
             break
-        rates.steps.append(excess / np.linalg.eigvalsh(overlap / total)[-1])
-        last = excess
+        bend = sums[chosen, width + 1 :].reshape(width, width) + CHARGE * np.eye(width)
+        tried = rates.prices + STEP_LENGTHS[:, None] * np.linalg.solve(bend, slope)
     return rates
 
 
@@ -154,12 +215,12 @@ def mix_to_targets(
     known = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "domain").where(F.col("domain").isin(names))
     known = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     examples = documents.select("doc_id", "text").join(F.broadcast(written(known, "labels")), "doc_id")
-    members = written(domain_posteriors(documents, fit_classifier(examples, names)), "domains")
+    members = written(domain_posteriors(documents, *fit_classifier(examples, names)), "domains")
     rates = fit_rates(members, weights / weights.sum(), epochs, least_rate, most_rate)
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, _ = rates.of(_columns(batch, len(names))[0])
+            found = rates.of(_columns(batch, len(names))[0])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, "rate"])
 
     rated = members.mapInArrow(rate, "doc_id long, n_tokens long, domains array<double>, rate double")

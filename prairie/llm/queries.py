@@ -84,18 +84,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
-def domain_mix(corpus: DataFrame, folder: str) -> DataFrame:
-    """Rates that bring the share of good text up without leaving any document out."""
+def domain_mix(
+    corpus: DataFrame, folder: str, targets: dict[str, float], epochs: float, least_rate: float = 0.0
+) -> DataFrame:
+    """Rates that bring the domains of the labels to their target weights."""
     labels = corpus.sparkSession.read.parquet(f"{folder}/labels.parquet")
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    return mixing.mix_to_targets(
-        corpus, labels.select("doc_id", domain.alias("domain")), DOMAIN_WEIGHTS, epochs=MIX_EPOCHS, least_rate=1.0
-    )
+    return mixing.mix_to_targets(corpus, labels.select("doc_id", domain.alias("domain")), targets, epochs, least_rate)
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domains, and how often it is drawn to reach the target weights."""
-    return domain_mix(documents(spark, folder), folder)
+    return domain_mix(documents(spark, folder), folder, DOMAIN_WEIGHTS, MIX_EPOCHS)
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from prairie.llm import (
     decontamination,
     mixing,
     near_duplicates,
     pseudonyms,
     quality,
+    queries,
     token_counts,
     token_files,
     toxicity,
@@ -134,6 +137,24 @@ def test_mix_reaches_its_targets(spark):
     assert drawn.columns == documents.columns and drawn.count() == sum(r.copies for r in rows)
 
 
+def test_production_mixes_reach_their_targets(spark):
+    kinds = {"good": "plain words here ", "poor": "### %%% $$$ ", "toxic": "zorgly words here "}
+    names = ["toxic" if i % 8 == 0 else "poor" if i % 8 == 1 else "good" for i in range(800)]
+    documents, folder = _documents(spark, [kinds[name] * 10 for name in names]), shared_folder(spark, "test")
+    labels = [(i, int(name == "toxic"), int(name == "good")) for i, name in enumerate(names)]
+    spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{folder}/labels.parquet")
+    documents.write.parquet(f"{folder}/documents.parquet")
+    tokens = Counter()
+    for row in queries.mixing_rates(spark, folder).collect():
+        tokens[names[row.doc_id]] += row.n_tokens * row.rate
+    assert all(abs(tokens[name] / tokens.total() - weight) < 0.01 for name, weight in queries.DOMAIN_WEIGHTS.items())
+
+    clean = documents.where("doc_id % 8 > 0")
+    drawn = Counter(row.doc_id for row in corpus_pipeline.mix_domains(spark, clean, folder).collect())
+    poor = sum(n for i, n in drawn.items() if names[i] == "poor")
+    assert len(drawn) == 700 and abs(poor / drawn.total() - 0.08 / 0.98) < 0.02
+
+
 @pytest.mark.parametrize("judge", [quality.judge_quality, near_duplicates.near_duplicates])
 def test_empty_tables_give_no_rows(spark, judge):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0
