@@ -32,6 +32,7 @@ PATTERNS = {
     "stretched word": re.compile(r"([^\W\d_])\1{3}"),
     "shouted word": re.compile(r"[A-Z]{4,}!"),
 }
+IN_PLAIN_WORDS = {"stretched word"}  #: the other patterns never fit a word of letters only
 MAX_LABELLED = 20_000
 MAX_STEMS = 61
 MIN_RATING = 10.0  #: a stem without bearing on toxicity passes about once in 100,000 times
@@ -94,8 +95,10 @@ def cast_votes(documents: DataFrame, lexicon: list[str]) -> DataFrame:
 
         def ballot(word: str) -> int:
             fired = [numbers[s] for s in stems(word) if s in numbers]
-            if not word.isalpha():
-                fired += [len(lexicon) + i for i, p in enumerate(PATTERNS.values()) if p.search(word)]
+            plain = word.isalpha()
+            for i, (name, pattern) in enumerate(PATTERNS.items()):
+                if (name in IN_PLAIN_WORDS or not plain) and pattern.search(word):
+                    fired.append(len(lexicon) + i)
             return ballots.setdefault(tuple(sorted(fired)), len(ballots))
 
         cache = WordCache(lambda words: [ballot(word) for word in words])

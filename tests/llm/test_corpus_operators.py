@@ -125,6 +125,12 @@ def test_toxic_words_are_learned(spark):
     assert all(r.predicted == int(r.doc_id % 5 == 0) for r in rows) and len(rows) == 400
 
 
+def test_stretched_words_of_letters_get_a_vote(spark):
+    texts = ["how stuuuupid", "how stuuuupid!", "how stupid"]
+    rows = toxicity.cast_votes(_documents(spark, texts), []).orderBy("doc_id").collect()
+    assert [r.votes for r in rows] == [[1], [1], [3]]
+
+
 def test_mix_reaches_its_targets(spark):
     texts = [("plain words here " if i % 4 else "### %%% $$$ ") * 10 for i in range(200)]
     labels = spark.createDataFrame([(i, "plain" if i % 4 else "marks") for i in range(100)], "doc_id long, domain string")
