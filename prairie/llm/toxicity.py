@@ -36,7 +36,8 @@ IN_PLAIN_WORDS = {"stretched word"}  #: the other patterns never fit a word of l
 MAX_LABELLED = 20_000
 MAX_STEMS = 61
 MIN_RATING = 10.0  #: a stem without bearing on toxicity passes about once in 100,000 times
-MAX_BALLOTS = 50_000
+MAX_STEPS = 25
+CLOSE_ENOUGH = 1e-4
 ROUNDS = 5
 
 
@@ -186,17 +187,33 @@ def fit_label_model(ballots: DataFrame, width: int, toxic_share: float) -> Label
     return model
 
 
-def fit_linear(votes: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, the constant last, by Newton's method."""
-    x = np.hstack([votes, np.ones((len(votes), 1))])
-    weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], 0.1)
+def fit_linear(ballots: DataFrame, model: LabelModel) -> np.ndarray:
+    """Weights of a logistic regression on the model's posteriors, the constant last.
+
+    ``ballots`` has votes and n. Each step of Newton's method sums over all of them.
+    """
+    width = len(model.overlap)
+    weights, ridge = np.zeros(width + 1), np.full(width + 1, 0.1)
     ridge[-1] = 1e-6
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (n * (toxic - p)) - ridge * weights
-        bend = (x * (n * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(bend, slope)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, bend = np.zeros(width + 1), np.zeros((width + 1, width + 1))
+        for batch in batches:
+            votes, n = as_matrix(batch.column("votes").to_pylist(), width), batch.column("n").to_numpy()
+            x = np.hstack([votes, np.ones((len(votes), 1))])
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (n * (model.posterior(votes) - p))
+            bend += (x * (n * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x
+        yield pa.RecordBatch.from_pydict({"sums": [np.concatenate([slope, bend.ravel()]).tobytes()]})
+
+    for _ in range(MAX_STEPS):
+        parts = ballots.select("votes", "n").coalesce(16).mapInArrow(add_up, "sums binary").collect()
+        sums = np.sum([np.frombuffer(row.sums) for row in parts], axis=0)
+        bend = sums[width + 1 :].reshape(width + 1, width + 1) + np.diag(ridge)
+        step = np.linalg.solve(bend, sums[: width + 1] - ridge * weights)
         weights += step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
+        if np.abs(step).max() < CLOSE_ENOUGH:
+            break
     return weights
 
 
@@ -205,7 +222,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` holds doc_id and toxic (0 or 1) of the rows to learn from. At most 20,000 of
     them, taken by a hash of their id, suggest stems and anchor the label model; the
-    classifier sees the 50,000 most frequent combinations of votes.
+    classifier learns from the votes of all documents.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     known = known.dropna().where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -221,12 +238,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ballots = written(ballots, "ballots")
     model = fit_label_model(ballots, width, known.agg(F.avg("toxic")).first()[0])
 
-    frequent = ballots.groupBy("votes").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "votes")
-    rows = frequent.limit(MAX_BALLOTS).collect()
-    if not rows:
-        return votes.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    matrix = as_matrix([row.votes for row in rows], width)
-    weights = fit_linear(matrix, model.posterior(matrix), np.array([row.n for row in rows], dtype=float))
+    weights = fit_linear(ballots, model)
     table = F.array(*(F.lit(float(w)) for w in weights[:-1]))
     total = F.aggregate("votes", F.lit(float(weights[-1])), lambda sum_, voter: sum_ + F.get(table, voter))
     score = 1 / (1 + F.exp(-total))

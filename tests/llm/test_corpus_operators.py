@@ -131,6 +131,17 @@ def test_stretched_words_of_letters_get_a_vote(spark):
     assert [r.votes for r in rows] == [[1], [1], [3]]
 
 
+def test_classifier_learns_from_every_combination_of_votes(spark):
+    voters = ", ".join(f"if(id & {1 << i} > 0, {i}, null)" for i in range(16))
+    ballots = spark.range(1 << 16).selectExpr(f"array_compact(array({voters})) votes", "1L n")
+    model = toxicity.LabelModel(16, 0.1)
+    model.rates[1] = np.linspace(0.005, 0.03, 16)
+    weights = toxicity.fit_linear(ballots, model)
+    votes = (np.arange(1 << 16)[:, None] >> np.arange(16) & 1).astype(float)
+    missed = model.posterior(votes) - 1 / (1 + np.exp(-(votes @ weights[:-1] + weights[-1])))
+    assert np.abs(votes.T @ missed - 0.1 * weights[:-1]).max() < 0.1
+
+
 def test_mix_reaches_its_targets(spark):
     texts = [("plain words here " if i % 4 else "### %%% $$$ ") * 10 for i in range(200)]
     labels = spark.createDataFrame([(i, "plain" if i % 4 else "marks") for i in range(100)], "doc_id long, domain string")
