@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from prairie.llm import decontamination, mixing, near_duplicates, queries, toxicity
 from prairie.llm.storage import written
 
+ROW = "row_of_corpus"
 KEEP_ALL_EPOCHS = 2.0  #: room to bring a domain down to half its share while every document stays
 
 
@@ -23,10 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
-    surplus = written(classes.where("doc_id <> class_id").select("doc_id"), "surplus")
-    return docs.join(surplus, "doc_id", "left_anti")
+    """Keep the first row of each class of near duplicates, also where ids repeat."""
+    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    surplus = written(classes.where("doc_id <> class_id").select(F.col("doc_id").alias(ROW)), "surplus")
+    return rows.join(surplus, ROW, "left_anti").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,6 +78,15 @@ def test_near_duplicates_share_a_class(spark):
     assert rows == {0: (0, 2), 1: (0, 2), 2: (0, 2), 3: (3, 1), 4: (3, 1), 5: (5, 0), 6: (6, 0), 7: (7, 0)}
 
 
+def test_one_row_of_each_class_stays_where_ids_repeat(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(1, first), (1, first), (2, first), (2, second), (3, second), (4, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(r.text or "" for r in kept.collect()) == ["", first, second]
+
+
 def test_leaks_survive_other_values_but_not_mixed_up_ones(spark):
     item = "Mary has 12 apples and gives 5 kg of them to John who then sells 12 more."
     changed = "so Anna has 70 apples and gives 3 km of them to Paul who then sells 70 more"
