@@ -1,8 +1,9 @@
 """Column expressions that cut delimited text lines into fields.
 
-Splitting is plain: every separator splits, quotes are not honoured and empty
+``split_fields`` is plain: every separator splits, quotes are not honoured and empty
 fields are kept, so a quoted comma shifts the later fields of a storm line.
 Out-of-range positions give NULL, which is how a line cut short reads.
+``quoted_fields`` honours quotes and refuses lines that do not keep to them.
 """
 
 from __future__ import annotations
@@ -36,6 +37,32 @@ def strip_quotes(value: Column) -> Column:
     return F.btrim(value, F.lit('"'))
 
 
+# A field is quoted as a whole, with "" for a quote inside, or holds no quote at all. The
+# quantifiers are possessive, so a long narrative is read in one go and never retried.
+_QUOTED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+
+
+def quoted_fields(line: Column, count: int) -> Column:
+    """The ``count`` comma-separated fields of a line whose quotes are honoured.
+
+    Commas inside a quoted field are text, and quotes around a field are taken off. NULL
+    where the line does not read as exactly ``count`` fields. Spaces and backslashes are
+    ordinary, and an empty field is ''.
+    """
+    readable = line.rlike(rf"\A(?:{_QUOTED_FIELD},){{{count - 1}}}{_QUOTED_FIELD}\z")
+    # With a comma before the first field too, no match is ever empty.
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_QUOTED_FIELD})"), F.lit(1))
+    bare = F.transform(written, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    ).otherwise(f))
+    return F.when(readable, bare)
+
+
+def claims_year(source_file: Column) -> Column:
+    """The year in a claims file's name, between its first two underscores; NULL without one."""
+    return F.regexp_extract(source_file, r"\A[^_]*_([0-9]{4})_", 1).try_cast("int")
+
+
 def trailing_text(columns: list[str]) -> list[Column]:
     """Columns for writing a record as delimited text.
 

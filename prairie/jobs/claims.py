@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prairie.plans import billing
 from prairie.plans import claims as plan
 from prairie.sources import tables
+from prairie.sources.sinks import publish_table
 
 
 def _claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +110,24 @@ def provider_type_groups(spark: SparkSession, folder: str) -> DataFrame:
 def claim_short_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per claims file and how many are too short to land."""
     return plan.short_lines_by_file(_claims(spark, folder))
+
+
+def submitted_charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim rows whose submitted charge is far out of line for their procedure."""
+    return billing.submitted_charge_outliers(_claims(spark, folder))
+
+
+def treatment_type_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the provider treatments as table ``prov_treatment`` and pair the types in it."""
+    publish_table(plan.provider_treatments(_claims(spark, folder)), "prov_treatment")
+    return billing.treatment_type_pairs(spark, "prov_treatment")
+
+
+def provider_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Save one current record per provider as table ``provider_directory``."""
+    return publish_table(billing.provider_directory(_claims(spark, folder)), "provider_directory")
+
+
+def treatment_spending(spark: SparkSession, folder: str) -> DataFrame:
+    """Services and payments per claims year, state and treatment type."""
+    return billing.treatment_spending(_claims(spark, folder))

@@ -58,6 +58,37 @@ year_counts AS (
       ON c.year = y.year AND c.state = s.state
 )"""
 
+# One row per storm event, from its latest line. Lists count from 1, so field 7 is f[8].
+STORM_EVENTS_CTE = """
+quoted AS (
+    SELECT landed_at, line,
+           list_transform(regexp_extract_all(',' || line, ',("([^"]|"")*"|[^",]*)', 1),
+                          lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+    FROM storm_details
+    WHERE regexp_full_match(line, '(("([^"]|"")*"|[^",]*),){25}("([^"]|"")*"|[^",]*)', 's')
+),
+identified AS (
+    SELECT *, replace(f[8], ',', '')::BIGINT AS event_id FROM quoted
+    WHERE regexp_full_match(replace(f[8], ',', ''), '[0-9]{1,18}')
+),
+storm_events AS (
+    SELECT event_id,
+           CASE WHEN regexp_full_match(f[1], '[0-9]{6}') AND regexp_full_match(f[2], '[0-9]{1,2}')
+                THEN try_cast(f[1][1:4] || '-' || f[1][5:6] || '-' || f[2] AS DATE) END AS begin_date,
+           f[9] AS state, f[13] AS event_type,
+           CASE WHEN regexp_full_match(f[18], '[0-9]{1,18}') THEN f[18]::BIGINT END AS injuries,
+           CASE WHEN regexp_full_match(f[19], '[0-9]{1,18}') THEN f[19]::BIGINT END AS deaths,
+           CASE WHEN regexp_full_match(f[20], '[0-9]+([.][0-9]+)?[KM]?')
+                THEN rtrim(f[20], 'KM')::DOUBLE
+                     * CASE right(f[20], 1) WHEN 'K' THEN 1000 WHEN 'M' THEN 1000000 ELSE 1 END
+           END AS damage,
+           f[22] AS tor_scale, f[26] AS narrative,
+           min(landed_at) OVER (PARTITION BY event_id) AS first_landed,
+           max(landed_at) OVER (PARTITION BY event_id) AS last_landed
+    FROM identified
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY landed_at DESC, line DESC) = 1
+)"""
+
 # The eight rule failure flags of every claim row.
 CLAIM_FLAGS_CTE = """
 claim_flags AS (
@@ -111,6 +142,7 @@ treatments(hcpcs_code, treatment_class, treatment_type) AS (VALUES @TREATMENT_VA
 
 _BLOCKS = {
     "@STORM_CTES@": STORM_CTES,
+    "@STORM_EVENTS_CTE@": STORM_EVENTS_CTE,
     "@CLAIM_FLAGS_CTE@": CLAIM_FLAGS_CTE,
     "@RATIO_CTES@": RATIO_CTES,
     "@TREATMENT_CTE@": TREATMENT_CTE,

@@ -7,8 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prairie.plans import storm_events
 from prairie.plans import storms as plan
 from prairie.sources import tables
+from prairie.sources.sinks import publish_table
+from prairie.sources.storms import short_line_counts
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +95,23 @@ def tornado_year_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def tornado_state_year_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, the change in tornado count from one year to the next."""
     return plan.state_year_changes(_counts(spark, folder))
+
+
+def storm_short_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Storm lines per file that are too short for the line scan."""
+    return short_line_counts(_lines(spark, folder)).select("source_file", "n_short")
+
+
+def storm_events_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every event in its latest version, and apart from them the lines that do not read.
+
+    The tables are ``storm_events_current`` and ``storm_lines_unreadable``.
+    """
+    lines = _lines(spark, folder)
+    publish_table(storm_events.unreadable_lines(lines), "storm_lines_unreadable")
+    return publish_table(storm_events.current_events(lines), "storm_events_current")
+
+
+def tornado_impact_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and state, tornadoes with their injuries, deaths and damage."""
+    return storm_events.impact_by_state(storm_events.current_events(_lines(spark, folder)))

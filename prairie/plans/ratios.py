@@ -13,9 +13,10 @@ it has at most one row per state and group, so the join and sort are tiny.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prairie.functions.fields import claims_year
 from prairie.functions.groups import digits_only_count, provider_group
 from prairie.functions.lookups import PROVIDER_GROUPS, STATE_CODES_50
 from prairie.operators.aggregates import (
@@ -33,8 +34,8 @@ from prairie.operators.ranking import sort_by_measure
 RATIO_COLUMNS = ("state", "provider_group", "seniors", "providers", "ratio")
 
 
-def scoped_providers(claims: DataFrame) -> DataFrame:
-    """GP and MHP claim rows of the 50 states: ``npi, state, provider_group``.
+def scoped_providers(claims: DataFrame, *carried: Column) -> DataFrame:
+    """GP and MHP claim rows of the 50 states: ``npi, state, provider_group`` and what is carried.
 
     The same rows as ``classify_providers`` followed by
     ``filter_provider_scope``, written as one plain predicate so the scan
@@ -45,7 +46,7 @@ def scoped_providers(claims: DataFrame) -> DataFrame:
                 & F.upper("state").isin(*STATE_CODES_50))
     return claims.where(in_scope).select(
         "npi", F.upper("state").alias("state"),
-        provider_group(F.col("provider_type")).alias("provider_group"))
+        provider_group(F.col("provider_type")).alias("provider_group"), *carried)
 
 
 def provider_group_counts(claims: DataFrame) -> DataFrame:
@@ -141,12 +142,7 @@ def provider_ratio_history(claims: DataFrame, population: DataFrame) -> DataFram
     Every year is set against the same population; a provider counts once in each
     year, state and group.
     """
-    year = F.regexp_extract("source_file", "^[^_]*_([0-9]{4})_", 1).try_cast("int")
-    in_scope = (F.upper("provider_type").isin(*[t for types in PROVIDER_GROUPS.values() for t in types])
-                & F.upper("state").isin(*STATE_CODES_50))
-    providers = claims.where(in_scope).select(
-        year.alias("claims_year"), F.upper("state").alias("state"),
-        provider_group(F.col("provider_type")).alias("provider_group"), "npi")
+    providers = scoped_providers(claims, claims_year(F.col("source_file")).alias("claims_year"))
     counts = distinct_count(providers, ["claims_year", "state", "provider_group"], "npi", "providers")
     return counts.join(senior_population(population), "state").select(
         "claims_year", "state", "provider_group", "seniors", "providers",

@@ -8,6 +8,7 @@ file, which is only sensible for small results.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -81,8 +82,29 @@ def save_table(df: DataFrame, name: str, path: str | None = None,
     return sorted(t.name for t in spark.catalog.listTables(database))
 
 
-def query_tables(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
-    """Run SQL over catalog tables and the given DataFrames, named as views."""
-    for view_name, frame in views.items():
-        frame.createOrReplaceTempView(view_name)
-    return spark.sql(sql)
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Save ``df`` as the new version of catalog table ``name`` and return that version.
+
+    Each version gets a folder of its own in the warehouse and is written in full before the
+    table points to it, so readers see the old rows or the new ones, and a query that runs
+    over the old version can finish. Old versions stay until someone deletes their folders.
+    """
+    spark = df.sparkSession
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{warehouse}/{name.replace('.', '/')}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    return spark.table(name)
+
+
+def query_tables(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over catalog tables, which it names, and frames, which it writes as ``{name}``.
+
+    Frames are handed over with the statement. No view is left behind, and a view of the
+    caller's that has the same name stays what it was.
+    """
+    return spark.sql(sql, **frames)

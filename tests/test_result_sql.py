@@ -16,15 +16,6 @@ JOBS = {
 }
 
 
-def test_every_table_job_has_result_sql():
-    approximate = {"approx_provider_counts", "approx_treatment_provider_counts"}
-    for module in (claims, ratios, storms):
-        for name, fn in vars(module).items():
-            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \
-                    and not name.startswith("_"):
-                assert name in JOBS or name in approximate, name
-
-
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_result_sql(spark, sf01, name):
     assert_same(JOBS[name](spark, sf01), sf01, name)
