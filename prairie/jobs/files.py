@@ -26,8 +26,8 @@ from prairie.operators.quality import split_valid
 from prairie.sources.claims import (
     land_claims,
     parse_claim_lines,
-    project_claims,
     read_claim_lines,
+    scan_claims,
 )
 from prairie.sources.population import scan_population
 from prairie.sources.sinks import save_table, write_records, write_tsv
@@ -98,7 +98,7 @@ def validate_claims(spark: SparkSession, claims: Paths, valid_out: str, quaranti
     ``failed_rules``. Together the two outputs hold every input row once.
     Returns the number of rows written to each.
     """
-    rows = project_claims(_claims(spark, claims, on_short), "validation")
+    rows = scan_claims(spark, claims, "validation", on_short)
     valid, quarantined = split_valid(rows)
     counts = {}
     for name, frame, path in (("valid", valid, valid_out),

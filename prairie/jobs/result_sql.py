@@ -13,6 +13,7 @@ from importlib import resources
 
 from prairie.functions.lookups import (
     CHECKUP_CODES,
+    CLAIM_FIELDS,
     GP_TYPES,
     MHP_TYPES,
     STATE_CODES_50,
@@ -152,6 +153,7 @@ _LISTS = {
     "@STATE_NAMES@": _quoted(STATE_NAMES),
     "@STATE_CODES_50@": _quoted(STATE_CODES_50),
     "@STATE_CODES_52@": _quoted(STATE_CODES_52),
+    "@CLAIM_FIELDS@": ", ".join(CLAIM_FIELDS),
     "@CHECKUP_CODES@": _quoted(CHECKUP_CODES),
     "@GP_TYPES@": _quoted(GP_TYPES),
     "@MHP_TYPES@": _quoted(MHP_TYPES),

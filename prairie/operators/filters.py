@@ -7,13 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prairie.functions.groups import digits_only_count
 from prairie.functions.lookups import (
     CHECKUP_CODES,
     STATE_CODES_50,
     STATE_NAMES,
     TREATMENT_CODES,
 )
+from prairie.operators.derive import clean_population
 
 
 def filter_event_type(df: DataFrame, text: str = "Tornado", column: str = "event_type") -> DataFrame:
@@ -63,5 +63,4 @@ def filter_provider_scope(df: DataFrame, states: Iterable[str] = STATE_CODES_50,
 
 def filter_numeric_population(df: DataFrame, raw: str = "seniors_raw") -> DataFrame:
     """Rows whose population count is a plain number; adds it as ``seniors`` (bigint)."""
-    return df.withColumn("seniors", digits_only_count(F.col(raw))).where(
-        F.col("seniors").isNotNull())
+    return clean_population(df, raw).where(F.col("seniors").isNotNull())

@@ -65,11 +65,6 @@ def join_population(counts: DataFrame, population: DataFrame, key: str = "state"
     return counts.join(population, key, "inner")
 
 
-def unmatched(left: DataFrame, right: DataFrame, key: str = "state") -> tuple[DataFrame, DataFrame]:
-    """(left rows with no match in right, right rows with no match in left)."""
-    return left.join(right, key, "left_anti"), right.join(left, key, "left_anti")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     out = frames[0]

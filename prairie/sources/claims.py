@@ -50,6 +50,14 @@ def parse_claim_lines(lines: DataFrame, on_short: str = "fail",
     )
 
 
+def with_claim_fields(lines: DataFrame, names: Iterable[str] = VALIDATION_COLUMNS) -> DataFrame:
+    """Whole lines with ``n_fields`` and the named fields, NULL where a line ends before them."""
+    fields = split_fields(F.col("line"), "\t")
+    return lines.select(
+        "source_file", "line", F.size(fields).alias("n_fields"),
+        *(field(fields, CLAIM_FIELDS.index(name)).alias(name) for name in names))
+
+
 def scan_claims(spark: SparkSession, paths: str | Iterable[str], layout: str = "all",
                 on_short: str = "fail") -> DataFrame:
     """Read claim text files straight into the columns of ``layout``."""

@@ -8,6 +8,7 @@ checkpoint, so a restarted query neither loses nor re-reads a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from prairie.functions.lookups import CLAIM_FIELDS
@@ -46,6 +47,20 @@ def storm_stream(spark: SparkSession, folder: str,
     return parquet_file_stream(spark, folder, STORM_SCHEMA, max_files_per_trigger)
 
 
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of text files arriving in ``folder`` or below it, as ``source_file, line``.
+
+    ``source_file`` is the value of a ``source_file=...`` folder where the input has them,
+    else the file's own name.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    labelled = F.regexp_extract("_metadata.file_path", "/source_file=([^/]+)/", 1)
+    name = F.when(labelled != "", labelled).otherwise(F.col("_metadata.file_name"))
+    return reader.text(folder).select(name.alias("source_file"), F.col("value").alias("line"))
+
+
 def start(stream_writer, checkpoint: str, trigger: dict | None = None):
     """Start a configured ``DataStreamWriter`` with a checkpoint and trigger.
 

@@ -45,10 +45,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, folder: str, name: str) -> None:
-    """The Spark result equals the result SQL's, as a multiset of rows."""
+def assert_same(df, folder: str, name: str, sql: str | None = None) -> None:
+    """The Spark result equals that of ``sql``, or of the query's own SQL, as a multiset of rows."""
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(folder, load_sql(name))
+    d_cols, d_rows = duck_rows(folder, sql or load_sql(name))
     assert s_cols == d_cols, (s_cols, d_cols)
     left, right = normalise(s_rows), normalise(d_rows)
     if left != right:

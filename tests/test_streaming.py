@@ -7,14 +7,23 @@ equal the batch job over all the files, with nothing lost or counted twice.
 
 from __future__ import annotations
 
+import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from prairie.functions.lookups import CLAIM_FIELDS
 from prairie.plans import claims as claim_plans
 from prairie.plans import ratios as ratio_plans
-from prairie.streaming.claims import read_batches, start_claim_validation, start_treatment_upsert
+from prairie.streaming.claims import (
+    merge_treatments,
+    new_treatments,
+    read_batches,
+    start_claim_validation,
+    start_text_landing,
+    start_treatment_upsert,
+)
 from prairie.streaming.ratios import start_provider_ratios
 from prairie.streaming.sources import CLAIM_SCHEMA, STORM_SCHEMA
 from prairie.streaming.storms import start_tornado_counts, tornado_counts
@@ -112,6 +121,42 @@ def test_treatment_upsert_keeps_a_table_that_the_catalog_forgot(spark, scratch_r
         claim_plans.provider_treatments(_frame(spark, ["a.txt", "b.txt"])))
 
 
+@pytest.mark.parametrize("shuffle_partitions", ["4", "100"])
+def test_merge_reads_the_table_in_place(spark, shuffle_partitions):
+    table = f"prov_treatment_{uuid.uuid4().hex[:6]}"
+    every = _frame(spark, list(FILES))
+    merge_treatments(_frame(spark, ["a.txt"]), table)
+    usual = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = new_treatments(every.where("state is not null"), spark.table(table))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert "Bucketed: true" in plan  # Spark says so only where no shuffle follows the scan
+    merge_treatments(every, table)
+    merge_treatments(every, table)
+    assert _sorted(spark.table(table)) == _sorted(claim_plans.provider_treatments(every))
+
+
+def test_text_lines_land_once_each(spark, scratch_root):
+    base, table = _base(scratch_root), f"lines_{uuid.uuid4().hex[:6]}"
+    long = "\t".join(["7", "Adams", "", *["v"] * 40])
+    files = {"one.txt": ["npi\tlast_org_name", "", long, long], "two.txt": ["8"], "three.txt": ["", "\t" * 16]}
+    for names in (["one.txt"], ["two.txt", "three.txt"], []):
+        for name in names:
+            os.makedirs(f"{base}/in", exist_ok=True)
+            with open(f"{base}/in/{name}", "w") as out:
+                out.write("\n".join(files[name]) + "\n")
+        start_text_landing(spark, f"{base}/in", f"{base}/cp", table, f"{base}/table").awaitTermination()
+    rows = spark.table(table).collect()
+    assert sorted((r.source_file, r.line) for r in rows) == sorted((n, line) for n in files for line in files[n])
+    found = {r.line: (r.n_fields, r.npi, r.last_org_name, r.first_name, r.hcpcs_code) for r in rows}
+    assert found == {"npi\tlast_org_name": (2, "npi", "last_org_name", None, None), "": (1, "", None, None, None),
+                     long: (43, "7", "Adams", "", "v"), "8": (1, "8", None, None, None), "\t" * 16: (17, "", "", "", "")}
+
+
 def test_provider_ratios_stream(spark, scratch_root):
     base = _base(scratch_root)
     seniors = spark.createDataFrame([("FL", 1000), ("TX", 500), ("CA", 900)],
