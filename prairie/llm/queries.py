@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prairie.llm import (
+    conversation_trie,
     decontamination,
     language_model,
     mixing,
     near_duplicates,
     pseudonyms,
     quality,
+    repeated_lines,
     repeats,
     token_counts,
     token_files,
     toxicity,
+    whitening,
 )
 from prairie.llm.storage import shared_folder
 
@@ -29,6 +32,8 @@ END_ID = 1
 CONTEXT_TOKENS = 4096
 DOMAIN_WEIGHTS = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
 MIX_EPOCHS = 1.2
+COMMON_LINE_DOCUMENTS = 10
+LINE_BATCHES = 4
 
 
 def tokenizer_file(name: str) -> str:
@@ -114,3 +119,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every text, under a model learned from the texts outside fold 1."""
     return language_model.score_texts(documents(spark, folder), fold() == 1)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every opening that conversations share, and what storing it once saves."""
+    turns = conversation_trie.conversation_turns(spark.read.parquet(f"{folder}/conversations.parquet"))
+    return conversation_trie.prefix_trie(conversation_trie.branch_off(turns))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents hold."""
+    corpus = documents(spark, folder)
+    runs = repeated_lines.LineRuns(COMMON_LINE_DOCUMENTS)
+    for batch in repeated_lines.file_batches(corpus, LINE_BATCHES):
+        runs.add(batch)
+    return repeated_lines.drop_common_lines(corpus, runs.common())
