@@ -10,8 +10,11 @@ the same anchor form a run:
    copy of each goes to the task of its anchor, where deep-shallow sorting of what lies on
    both sides of the anchor shows how far they agree.
 3. Where more than ``CROWD`` different runs share an anchor, as at the edges of a passage
-   that many texts quote, their strings are counted by hash instead, so that no group is
-   ever gathered that grows with the corpus.
+   that many texts quote, the group is split: each run is cut into parts by how far before
+   the anchor a string starts, and parts meet only if they agree on what all such strings
+   have in common. Equal parts are repeated as a whole, small groups are sorted as before,
+   and those still crowded are cut again, down to single strings. No group is gathered that
+   grows with the corpus.
 4. Each text learns which of its runs are repeated, in whole or in part, and loses those bytes.
 
 Defined cases: a null text is read as an empty one; texts under ``SPAN`` bytes lose nothing;
@@ -22,7 +25,8 @@ columns besides the id and the text are ignored.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +42,9 @@ from prairie.llm.texts import mix, ranges, span_hashes, text_blocks, text_bytes
 SPAN = 200
 GRAM = 50
 CROWD = 64
-PIECE_SCHEMA = "text_id long, anchor long, whole long, at long, piece binary, crowded boolean"
+PART_WIDTHS = (16, 1)  #: places at which the strings of a part may start
+PIECE_SCHEMA = "text_id long, anchor long, whole long, base long, at long, piece binary, crowded boolean"
+SPLIT_SCHEMA = "text_id long, whole long, base long, at long, piece binary, key long, content long"
 PART_SCHEMA = "text_id long, whole long, first long, last long"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -134,6 +140,7 @@ def list_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text_id=pc.if_else(lone, rows.column("text_id").take(pa.array(text[there])), pa.scalar(None, pa.int64())),
             anchor=runs.anchor[place],
             whole=runs.whole[place],
+            base=np.zeros(len(place), dtype=np.int64),
             at=runs.at[place] - runs.first[place],
             piece=pa.array([raw[a:b] for a, b in spans], pa.binary()),
             crowded=doubts.field("crowded").take(pa.array(there)),
@@ -181,23 +188,64 @@ def compare_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             piece, first = np.nonzero(change == 1)
             last = np.nonzero(change == -1)[1] - 1
             chosen = pa.array(piece)
+            base = pieces.field("base").to_numpy()[piece]
             yield _batch(
-                text_id=pieces.field("text_id").take(chosen), whole=pieces.field("whole").take(chosen), first=first, last=last
+                text_id=pieces.field("text_id").take(chosen), whole=pieces.field("whole").take(chosen), first=first + base, last=last + base
             )
 
 
-def list_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash for every string of each piece, with its place in the run."""
-    for rows, pieces in text_blocks(batches, "piece"):
-        data, offsets = text_bytes(pieces)
-        sizes = np.diff(offsets) - SPAN + 1
-        starts, piece = ranges(offsets[:-1], sizes), pa.array(np.repeat(np.arange(len(sizes)), sizes))
-        yield _batch(
-            text_id=rows.column("text_id").take(piece),
-            whole=rows.column("whole").take(piece),
-            first=starts - np.repeat(offsets[:-1], sizes),
-            string=span_hashes(data, starts, starts + SPAN),
-        )
+def split_pieces(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut pieces into parts whose strings start at ``width`` neighbouring places before the anchor.
+
+    ``key`` hashes what all strings that start there have in common, ``content`` the part itself.
+    """
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, pieces in text_blocks(batches, "piece"):
+            data, offsets = text_bytes(pieces)
+            at, base = rows.column("at").to_numpy(), rows.column("base").to_numpy()
+            least = at - (np.diff(offsets) - SPAN)
+            counts = at // width - least // width + 1
+            piece, part = np.repeat(np.arange(len(at)), counts), ranges(least // width, counts)
+            near, far = part * width, np.minimum(part * width + width - 1, SPAN - GRAM)
+            most, anchor = np.minimum(far, at[piece]), offsets[piece] + at[piece]
+            starts, ends = anchor - most, anchor - np.maximum(near, least[piece]) + SPAN
+            raw, chosen = data.tobytes(), pa.array(piece)
+            place = mix(part.astype(np.uint64) + np.uint64(1))
+            yield _batch(
+                text_id=rows.column("text_id").take(chosen),
+                whole=rows.column("whole").take(chosen),
+                base=base[piece] + at[piece] - most,
+                at=most,
+                piece=pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary()),
+                key=mix(span_hashes(data, anchor - near, anchor - far + SPAN) ^ place),
+                content=mix(span_hashes(data, starts, ends) ^ place),
+            )
+
+    return split
+
+
+def _groups(pieces: DataFrame, key: str) -> DataFrame:
+    piece = F.struct("text_id", "whole", "base", "at", "piece")
+    return pieces.groupBy(key).agg(F.collect_set(piece).alias("pieces")).select("pieces")
+
+
+def compare_crowds(pieces: DataFrame) -> DataFrame:
+    """The strings that pieces of crowded anchors have in common, as stretches of their runs."""
+    found = []
+    for width in PART_WIDTHS:
+        parts = written(pieces.mapInArrow(split_pieces(width), SPLIT_SCHEMA), "parts")
+        kinds = parts.groupBy("key", "content").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("text_id", "whole", "base", "at", "piece")))
+        equal = parts.where("text_id is not null").join(kinds.where("n > 1").select("key", "content"), ["key", "content"])
+        last = F.col("base") + F.octet_length("piece") - SPAN
+        found.append(equal.select("text_id", "whole", F.col("base").alias("first"), last.alias("last")))
+        if width > 1:  # else what agrees in its key is equal
+            kinds = kinds.withColumn("text_id", F.when(F.col("n") == 1, F.col("text_id")))  # the others are witnesses
+            variants = kinds.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
+            doubts = written(kinds.join(variants, "key"), "part-kinds")
+            found.append(_groups(doubts.where(F.col("variants") <= CROWD), "key").mapInArrow(compare_pieces, PART_SCHEMA))
+            pieces = doubts.where(F.col("variants") > CROWD)
+    return reduce(DataFrame.unionByName, found)
 
 
 def cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,17 +300,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     doubt = F.struct("whole", (F.col("n") == 1).alias("lone"), (F.col("variants") > CROWD).alias("crowded"))
     doubts = known.where("variants > 1").groupBy("text_id").agg(F.collect_list(doubt).alias("doubts"))
     pieces = written(long_texts.join(doubts, "text_id").mapInArrow(list_pieces, PIECE_SCHEMA), "pieces")
-    groups = pieces.where("not crowded").groupBy("anchor").agg(
-        F.collect_set(F.struct("text_id", "whole", "at", "piece")).alias("pieces")
-    )
-    compared = groups.select("pieces").mapInArrow(compare_pieces, PART_SCHEMA)
-
-    crowd = pieces.where("crowded").groupBy("whole", "piece").agg(F.min("text_id").alias("text_id"))
-    strings = crowd.mapInArrow(list_strings, "text_id long, whole long, first long, string long")
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    counted = strings.where("text_id is not null").join(twice, "string").select("text_id", "whole", "first", F.col("first").alias("last"))
+    compared = _groups(pieces.where("not crowded"), "anchor").mapInArrow(compare_pieces, PART_SCHEMA)
+    crowds = compare_crowds(pieces.where("crowded").dropDuplicates(["whole"]))
 
-    parts = compared.unionByName(counted).groupBy("text_id").agg(F.collect_list(F.struct("whole", "first", "last")).alias("parts"))
+    parts = compared.unionByName(crowds).groupBy("text_id").agg(F.collect_list(F.struct("whole", "first", "last")).alias("parts"))
     repeated = runs.select("text_id", "whole").join(known.where("n > 1").select("whole"), "whole")
     repeated = repeated.groupBy("text_id").agg(F.collect_set("whole").alias("wholes"))
     marks = written(repeated.join(parts, "text_id", "full"), "repeats")

@@ -54,6 +54,7 @@ def test_repeats_equal_those_counted_by_hand(spark, monkeypatch, crowd):
     texts = [None, "", "short", "short", base, *edited, base[300:900] + prose(50) + base[500:1000]]
     texts += [prose(pick.randint(0, 300)) + passage + prose(pick.randint(0, 300)) for _ in range(12)]
     texts += [prose(90) + exact + prose(90), exact, exact[1:], exact[:-1] + "é", "a" * 600, "word " * 400, "-" * 199, "-" * 199]
+    texts += [prose(150) + pick.choice(["", "a", "ab", "cab"]) + passage for _ in range(12)]
     texts += [prose(400)] * 5 + [prose(2000) for _ in range(5)]
     assert _found(spark, texts) == list(_by_hand(texts))
 
