@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prairie.plans import billing
+from prairie.plans import billing, years
 from prairie.plans import claims as plan
 from prairie.sources import tables
 from prairie.sources.sinks import publish_table
@@ -131,3 +131,18 @@ def provider_directory(spark: SparkSession, folder: str) -> DataFrame:
 def treatment_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Services and payments per claims year, state and treatment type."""
     return billing.treatment_spending(_claims(spark, folder))
+
+
+def payment_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments per service against the year before, per state."""
+    return years.payment_price_index(_claims(spark, folder))
+
+
+def provider_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers gained, lost and moved since the year before, per state and group."""
+    return years.provider_turnover(_claims(spark, folder))
+
+
+def claim_line_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedures that one provider reports in several differing lines."""
+    return years.claim_line_conflicts(_claims(spark, folder))
