@@ -1,12 +1,14 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card numbers, phone numbers, dates, network addresses, e-mail addresses and access keys are
-recognised and, where they have a checksum or a range, validated. A keyed Feistel network
-then permutes each value within its format: digits become digits, letters letters, a valid
-card number or date another valid one. Equal values get equal pseudonyms in all documents,
+Card, social security and phone numbers, dates, network addresses, e-mail addresses and
+access keys are recognised and, where they have a checksum or a range, validated; what fails
+stays as it is. A keyed Feistel network then permutes each value within its format: digits
+become digits, letters letters, a valid card number or date another valid one. Equal values get equal pseudonyms in all documents,
 and whoever holds the key can turn them back.
 
-Defined cases: a null text stays null; a text without personal data stays as it is; repeated
+Defined cases: a date such as 03/04/1999 is read with the day first, and with the month first
+only if that is the one way to read it; values of over ``PART`` letters and digits are permuted
+in parts of that size, so time grows with their length; a null text stays null; a text without personal data stays as it is; repeated
 rows are changed alike; an empty table gives no rows; other columns are ignored.
 """
 
@@ -14,7 +16,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from datetime import date, timedelta
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 from hashlib import blake2b
 from math import prod
 
@@ -25,15 +28,18 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 FIRST_DAY, N_DAYS = date(1900, 1, 1), 73_049
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+PART = 32
 PERSONAL = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?<![\w.+-])(?P<email>[\w.+-]++@[\w-]++(?:\.[\w-]++)+)"
     r"|(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
-    r"|(?<![\w-])(?P<date>(?:19|20)\d\d-\d\d-\d\d)(?![\w-])"
+    r"|(?<![\w/.-])(?P<date>(?:19|20)\d\d-\d\d-\d\d|(?:\d\d/\d\d/|\d\d\.\d\d\.)(?:19|20)\d\d)(?![\w/-])"
+    r"|(?<![\w-])(?P<social>\d{3}-\d\d-\d{4})(?![\w-])"
     r"|(?<![\w])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
-    r"|(?<![\w])(?P<phone>(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
-    r"|(?<!\w)(?P<key>(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,})(?!\w)"
+    r"|(?<![\w+])(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
+    r"|(?<!\w)(?P<key>(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{16,}+)(?!\w)"
 )
 KINDS = tuple(PERSONAL.groupindex)
+WRITTEN_DATES = ("%Y-%m-%d", "%d/%m/%Y", "%d.%m.%Y", "%m/%d/%Y", "%m.%d.%Y")
 
 
 def permute(value: int, halves: tuple[int, int], key: bytes, back: bool = False) -> int:
@@ -58,6 +64,10 @@ def permute_within(value: int, size: int, key: bytes, back: bool = False) -> int
 
 def permute_characters(text: str, key: bytes, back: bool = False) -> str:
     """Digits, small and capital letters change within their own kind; the rest stays."""
+    return "".join(_permute_part(text[i : i + PART], key, back) for i in range(0, len(text), PART))
+
+
+def _permute_part(text: str, key: bytes, back: bool) -> str:
     places = [(i, a) for i, c in enumerate(text) for a in ALPHABETS if c in a]
     sizes = [len(a) for _, a in places]
     middle = len(sizes) // 2
@@ -78,25 +88,52 @@ def check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
-def _card(text: str, key: bytes, back: bool) -> str:
-    digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) == digits[-1]:
-        body = permute_characters(digits[:-1], key, back)
-        digits = body + check_digit(body)
-    else:  # walk on past valid numbers, which belong to the other case
-        digits = permute_characters(digits, key, back)
-        while check_digit(digits[:-1]) == digits[-1]:
-            digits = permute_characters(digits, key, back)
+def _with_digits(text: str, digits: str) -> str:
+    """The text with its digits replaced in order."""
     new = iter(digits)
     return re.sub(r"\d", lambda _: next(new), text)
 
 
+def _card(text: str, key: bytes, back: bool) -> str:
+    digits = re.sub(r"\D", "", text)
+    if not digits.isascii() or check_digit(digits[:-1]) != digits[-1]:
+        return text
+    body = permute_characters(digits[:-1], key, back)
+    return _with_digits(text, body + check_digit(body))
+
+
+def _is_social(text: str) -> bool:
+    area, group, serial = text.split("-")
+    return text.isascii() and area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
+
+def _social(text: str, key: bytes, back: bool) -> str:
+    if not _is_social(text):
+        return text
+    text = permute_characters(text, key, back)
+    while not _is_social(text):
+        text = permute_characters(text, key, back)
+    return text
+
+
+def _read_date(text: str) -> tuple[str, int] | None:
+    """The first way in which a date can be read, and its day."""
+    for written in WRITTEN_DATES:
+        with suppress(ValueError):
+            return written, (datetime.strptime(text, written).date() - FIRST_DAY).days
+    return None
+
+
 def _date(text: str, key: bytes, back: bool) -> str:
-    try:
-        day = (date.fromisoformat(text) - FIRST_DAY).days
-    except ValueError:
+    found = _read_date(text)
+    if not found or not text.isascii():
         return text
-    return (FIRST_DAY + timedelta(permute_within(day, N_DAYS, key, back))).isoformat()
+    written, day = found
+    while True:  # walk on to a date that is read the same way
+        day = permute_within(day, N_DAYS, key, back)
+        new = (FIRST_DAY + timedelta(day)).strftime(written)
+        if _read_date(new) == (written, day):
+            return new
 
 
 def _address(text: str, key: bytes, back: bool) -> str:
@@ -108,10 +145,13 @@ def _address(text: str, key: bytes, back: bool) -> str:
 
 
 def _phone(text: str, key: bytes, back: bool) -> str:
-    new = iter(permute_characters(re.sub(r"\D", "", text)[-10:], key, back))
-    skip = len(re.sub(r"\D", "", text)) - 10
-    seen = iter(range(len(text)))
-    return re.sub(r"\d", lambda m: m[0] if next(seen) < skip else next(new), text)
+    """A number after its country code, which ends at the first separator or before the last ten digits."""
+    digits = re.sub(r"\D", "", text)
+    if not digits.isascii() or not 8 <= len(digits) <= 15:
+        return text
+    code = re.match(r"\+(\d{1,3})\D", text)
+    kept = len(code[1]) if code else max(len(digits) - 10, 0)
+    return _with_digits(text, digits[:kept] + permute_characters(digits[kept:], key, back))
 
 
 def _email(text: str, key: bytes, back: bool) -> str:
@@ -120,16 +160,18 @@ def _email(text: str, key: bytes, back: bool) -> str:
 
 
 METHODS: dict[str, Callable[[str, bytes, bool], str]] = {
-    "email": _email, "address": _address, "date": _date, "card": _card, "phone": _phone, "key": permute_characters,
+    "email": _email, "address": _address, "date": _date, "social": _social, "card": _card, "phone": _phone,
+    "key": permute_characters,
 }
 
 
 def pseudonymise_text(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
     """The text with pseudonyms (or, with ``back``, the values behind them), and their numbers by kind."""
     counts = dict.fromkeys(KINDS, 0)
+    secret = blake2b(key, digest_size=32).digest() if len(key) > 64 else key
 
     def replace(match: re.Match) -> str:
-        new = METHODS[match.lastgroup](match[0], key, back)
+        new = METHODS[match.lastgroup](match[0], secret, back)
         counts[match.lastgroup] += new != match[0]
         return new
 

@@ -7,6 +7,7 @@ other tables, and returns one DataFrame. Tokenizer files come from ``TOKENIZER_D
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,9 +107,11 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms.
 
-    The key comes from ``PSEUDONYM_KEY``; without it, pseudonyms can be turned back by anyone.
+    The key comes from ``PSEUDONYM_KEY``. Without it each call draws its own, which nobody
+    keeps: equal values still get equal pseudonyms, but there is no way back.
     """
-    return pseudonyms.pseudonymise(documents(spark, folder), os.environ.get("PSEUDONYM_KEY", "prairie").encode())
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    return pseudonyms.pseudonymise(documents(spark, folder), key)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

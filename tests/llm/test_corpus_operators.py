@@ -118,7 +118,7 @@ PRIVATE = "call +1 (555) 010-7788 or mail jo.doe7@mail.example.com from 10.20.30
 
 def test_pseudonyms_keep_format_and_turn_back():
     new, counts = pseudonyms.pseudonymise_text(PRIVATE, b"key")
-    assert counts == {"email": 1, "address": 1, "date": 1, "card": 1, "phone": 1, "key": 0}
+    assert counts == {"email": 1, "address": 1, "date": 1, "social": 0, "card": 1, "phone": 1, "key": 0}
     assert pseudonyms.pseudonymise_text(new, b"key", back=True)[0] == PRIVATE
     digits = new[-19:].replace(" ", "")
     assert pseudonyms.check_digit(digits[:-1]) == digits[-1]
