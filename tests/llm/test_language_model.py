@@ -42,6 +42,8 @@ def test_frequencies_equal_a_plain_count(spark, monkeypatch, coded):
         tokens = _tokens(texts[row.doc_id])
         assert (row.held_out, row.n_tokens, row.train_tokens) == (row.doc_id % 5 == 1, len(tokens), total)
         assert row.n_known == sum(counts[t] > 0 for t in tokens)
+        own = Counter() if row.held_out else Counter(tokens)
+        assert row.n_novel == sum(counts[t] == own[t] for t in tokens)
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / floor) for t in tokens))
         assert row.score < 0 and (row.bits_per_byte is None) == (not texts[row.doc_id])
 
@@ -65,10 +67,20 @@ def test_probabilities_of_all_next_words_add_up_to_one_at_most():
     falling = np.argsort(-n)
     codes = language_model.WordCodes(words[falling], n[falling], len(tokens.hashes))
     learner = language_model.Learner()
-    learner.learn(language_model.symbols_of(tokens, codes, codes.find(tokens.hashes)))
-    model = language_model.Model(learner.opinions, learner.weights)
+    for _ in range(3):
+        learner.learn(language_model.symbols_of(tokens, codes, codes.find(tokens.hashes)))
+    model = language_model.Model(learner.opinions, learner.weights, language_model.corrections(learner.outcomes))
     everything = language_model.Symbols(codes.codes, codes.lengths, np.zeros((3, len(codes.codes)), np.uint32))
-    assert 0.5 < np.exp(-model.cost(0, everything)).sum() <= 1.001
+    assert 0.5 < np.exp(-model.cost(everything)).sum() <= 1.001
+
+
+def test_new_words_cost_no_more_than_by_frequencies(spark):
+    pick = random.Random(3)
+    texts = [" ".join(f"w{int(pick.expovariate(0.002) ** 1.5)}" for _ in range(60)) for _ in range(1500)]
+    documents = spark.createDataFrame([(i, t, "x", 1, 1) for i, t in enumerate(texts)], SCHEMA)
+    held_out = language_model.score_texts(documents, F.col("doc_id") % 5 == 1).where("held_out and n_known < n_tokens")
+    score, base, n = held_out.agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
+    assert n > 50 and score > 1.02 * base
 
 
 def test_odd_tables(spark):
