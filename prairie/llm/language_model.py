@@ -260,7 +260,7 @@ def train(texts: DataFrame, codes: WordCodes, n_tokens: int) -> Model:
 
     tasks = max(min(context.defaultParallelism, n_tokens // FEWEST_TOKENS), n_tokens // TASK_TOKENS, 1)
     reports = texts.coalesce(tasks).mapInArrow(learn, "slot int, zeros double, ones double")
-    sums = reports.groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    sums = written(reports.groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")), "trained")
     odds = F.log((F.col("ones") + PRIOR) / (F.col("zeros") + PRIOR)).cast("float")
     slots = sums.where(F.col("slot") < N_SLOTS).select("slot", odds.alias("odds")).toArrow()
     opinions = np.zeros(N_SLOTS, np.float32)
