@@ -8,8 +8,10 @@ block by block, each pair of blocks in a task of its own, and only counts and cl
 representatives leave a task, never pairs.
 
 Defined cases: texts under five words are one shingle; a null text or one without words
-is like no other; repeated ids count as copies of each other if their texts are equal; an
-empty table gives no rows; columns besides the id and the text are ignored.
+is like no other; repeated ids count as copies of each other if their texts are equal, and
+one id must not stand for different texts (number the rows first where it may); a row without
+an id is compared with nothing and has a class only if it has copies; an empty table gives no
+rows; columns besides the id and the text are ignored.
 """
 
 from __future__ import annotations
@@ -111,7 +113,7 @@ def sign_texts(documents: DataFrame) -> DataFrame:
             signatures = [min_hashes(s) for s in sets if len(s)]
             keys = iter(band_keys(np.stack(signatures)).tolist() if signatures else [])
             copies = [
-                hashlib.blake2b(text.encode() if full else b"\0%d" % i, digest_size=16).digest()
+                hashlib.blake2b(text.encode() if full else b"\0" + str(i).encode(), digest_size=16).digest()
                 for text, full, i in zip(texts.to_pylist(), filled, ids, strict=True)
             ]
             bands = pa.array([next(keys) if full else [] for full in filled], pa.list_(pa.int64()))

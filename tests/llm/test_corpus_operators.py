@@ -184,3 +184,27 @@ def test_production_mixes_reach_their_targets(spark):
 @pytest.mark.parametrize("judge", [quality.judge_quality, near_duplicates.near_duplicates])
 def test_empty_tables_give_no_rows(spark, judge):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_near_duplicates_equal_those_of_all_pairs(spark):
+    pick = random.Random(8)
+    texts = []
+    for _ in range(25):
+        words = [f"w{pick.randint(0, 5000)}" for _ in range(pick.randint(5, 120))]
+        for _ in range(pick.randint(1, 5)):
+            texts.append(" ".join(words))
+            words = list(words)
+            words[pick.randrange(len(words))] = "changed"
+    shingles = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for w in map(str.split, texts)]
+    links = {(a, b) for a, one in enumerate(shingles) for b, two in enumerate(shingles)
+             if a != b and len(one & two) >= 0.8 * len(one | two)}
+    found = near_duplicates.near_duplicates(_documents(spark, texts)).collect()
+    assert {r.doc_id: r.n_links for r in found} == {a: sum(one == a for one, _ in links) for a in range(len(texts))}
+    classes = {r.doc_id: r.class_id for r in found}
+    assert all(classes[a] == classes[b] for a, b in links)
+
+
+def test_rows_without_an_id_are_compared_with_nothing(spark):
+    rows = [(None, None), (None, ""), (1, None), (2, "a b c d e f")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0) for r in found) == [(0, 0), (0, 0), (1, 1), (2, 2)]
