@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -112,6 +113,49 @@ def test_short_items_leak_as_a_whole_only(spark):
     assert [(r.doc_id, r.share, r.n_changed) for r in found] == [(0, 1.0, 0)]
 
 
+def test_a_phrase_that_many_items_share_pairs_no_document_with_all_of_them(spark):
+    phrase = "which of the following is"
+    rows = [(i, f"{phrase} p{i}a q{i}b r{i}c s{i}d t{i}e u{i}f, {phrase}") for i in range(60)]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    texts = [f"{phrase} x{i}a y{i}b" for i in range(60)] + [f"so {text}" for _, text in rows]
+    windows = items.select("item_id", F.posexplode(_hashes("text")).alias("at", "window"))
+    probes = _documents(spark, texts).select("doc_id", F.posexplode(_hashes("text")).alias("n", "window"))
+    places = decontamination.find_places(probes, windows).where("shift = 1 or doc_id < 60").collect()
+    assert sorted((r.doc_id, r.item_id) for r in places) == [(60 + i, i) for i in range(60)]
+    found = decontamination.find_leaks(_documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(60 + i, i) for i in range(60)]
+
+
+def _hashes(column):
+    return decontamination.window_hashes(decontamination.template(decontamination.words(F.col(column))))
+
+
+def test_leaks_equal_those_of_every_item_laid_at_every_place(spark):
+    pick = random.Random(4)
+    stems = ["how many of the", "which of the following is", "what is the sum of all"]
+    vocabulary = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(12) for j in range(12)]
+    items = [" ".join([pick.choice(stems), *pick.choices(vocabulary, k=pick.randint(6, 20))]) for _ in range(80)]
+    texts = []
+    for item in items * 2:
+        words = item.split()
+        for _ in range(pick.randint(0, 3)):
+            words[pick.randrange(len(words))] = "changed"
+        texts.append(" ".join([*pick.choices(vocabulary, k=pick.randint(0, 9)), *words, pick.choice(stems)]))
+
+    def leaks(text: list[str], item: list[str]) -> bool:
+        """Whether enough words agree at some place, five of them in a row."""
+        for shift in range(-len(item), len(text)):
+            agreed = "".join("x" if 0 <= i + shift < len(text) and text[i + shift] == word else " " for i, word in enumerate(item))
+            if agreed.count("x") >= max(min(9, len(item)), len(item) / 2) and "xxxxx" in agreed:
+                return True
+        return False
+
+    expected = {(a, b) for a, text in enumerate(texts) for b, item in enumerate(items) if leaks(text.split(), item.split())}
+    frame = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(_documents(spark, texts), frame).collect()}
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+
+
 # The personal data below is made up for the test.
 PRIVATE = "call +1 (555) 010-7788 or mail jo.doe7@mail.example.com from 10.20.30.40 on 1999-12-31, card 4111 1111 1111 1111"
 
@@ -181,7 +225,19 @@ def test_production_mixes_reach_their_targets(spark):
     assert len(drawn) == 700 and abs(poor / drawn.total() - 0.08 / 0.98) < 0.02
 
 
-@pytest.mark.parametrize("judge", [quality.judge_quality, near_duplicates.near_duplicates])
+LABELS = "doc_id long, toxic int, domain string, item_id long, text string"
+
+
+@pytest.mark.parametrize("judge", [
+    quality.judge_quality,
+    near_duplicates.near_duplicates,
+    lambda empty: decontamination.find_leaks(empty, empty.sparkSession.createDataFrame([], LABELS)),
+    lambda empty: toxicity.score_toxicity(empty, empty.sparkSession.createDataFrame([], LABELS)),
+    lambda empty: mixing.mix_to_targets(empty, empty.sparkSession.createDataFrame([], LABELS), {"a": 0.5, "b": 0.5}),
+    lambda empty: pseudonyms.pseudonymise(empty, b"key"),
+    lambda empty: token_counts.count_tokens(empty, _file("piece_bpe_32k.model"), 100),
+    queries.encode_corpus,
+])
 def test_empty_tables_give_no_rows(spark, judge):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0
 
