@@ -2,10 +2,10 @@
 
 A classifier trained on labelled rows gives every document a probability for each domain, by
 its bytes and by words that mark a domain.
-Document rates, the expected number of copies, start equal and are then fitted by Newton's
-method, so that the expected tokens of each domain come as near to their targets, in the
-sense of least squares, as the bounds on the rates allow. Each step sums over all documents
-in Spark; only a few numbers per pair of domains reach the driver.
+Document rates, the expected number of copies, start equal and are then fitted by projected
+gradient descent, so that the expected tokens of each domain come as near to their targets,
+in the sense of least squares, as the bounds on the rates allow. Each step sums over all
+documents in Spark; only a few numbers per domain reach the driver.
 
 Defined cases: a null or empty text has no tokens and does not sway the fit; repeated rows
 count and are drawn each; a domain without labelled rows gets no documents; an empty table
@@ -25,10 +25,9 @@ from prairie.llm.storage import written
 from prairie.llm.texts import find_words, span_hashes, text_blocks, text_bytes
 
 MAX_LABELLED = 10_000
-MAX_STEPS = 40
+MAX_STEPS = 60
 CLOSE_ENOUGH = 1e-4
-CHARGE = 1e-5
-STEP_LENGTHS = 0.25 ** np.arange(10)
+LEAST_GAIN = 1e-5
 COPIES = "copies_drawn"
 MAX_MARKS = 256
 MIN_RATING = 10.0  #: a word without bearing on the domain hardly ever passes
@@ -140,14 +139,21 @@ def domain_posteriors(documents: DataFrame, marks: np.ndarray, weights: np.ndarr
 
 
 class Rates:
-    """Document rates within bounds: equal ones, less what the document's domains cost."""
+    """Document rates: equal ones, then moved along each step and put back within bounds.
 
-    def __init__(self, start: float, least: float, most: float, width: int):
+    A step has one number per domain, the slope of the misfit. A document's rate follows from
+    the steps and its domains alone, so that no pass has to write the rates.
+    """
+
+    def __init__(self, start: float, least: float, most: float):
         self.start, self.least, self.most = start, least, most
-        self.prices = np.zeros(width)
+        self.steps: list[np.ndarray] = []
 
-    def of(self, domains: np.ndarray, prices: np.ndarray | None = None) -> np.ndarray:
-        return np.clip(self.start - domains @ (self.prices if prices is None else prices), self.least, self.most)
+    def of(self, domains: np.ndarray, steps: list[np.ndarray] | None = None) -> np.ndarray:
+        rates = np.full(len(domains), self.start)
+        for step in self.steps if steps is None else steps:
+            rates = np.clip(rates - domains @ step, self.least, self.most)
+        return rates
 
 
 def _columns(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,43 +161,42 @@ def _columns(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray, epochs: float, least: float, most: float) -> Rates:
-    """Newton's method on the domains' prices; every pass tries steps of several lengths.
+    """Projected gradient descent on the squares of what the domains' tokens miss their targets by.
 
-    The function to minimise is the convex dual of the least change of rates that meets the
-    targets. A slight charge on prices keeps them finite where no rates within bounds do.
+    A step's length comes from how much the last one changed the slope. One that makes the
+    misfit worse is taken back and shortened.
     """
-    width = len(targets)
-    rates, tried, best, length = Rates(epochs, least, most, width), np.zeros((1, width)), np.inf, 2 + width + width**2
+    width, rates, steps = len(targets), Rates(epochs, least, most), []
+    best, length, slope = np.inf, 1.0, np.zeros(len(targets))
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(tried), length))
+        sums = np.zeros(2 + width)
         for batch in batches:
             domains, n_tokens = _columns(batch, width)
-            for i, prices in enumerate(tried):
-                found = rates.of(domains, prices)
-                free = n_tokens * ((found > least) & (found < most))
-                value = -n_tokens @ ((found - epochs) ** 2 / 2 + found * (domains @ prices))
-                overlap = (domains * free[:, None]).T @ domains
-                sums[i] += np.concatenate([[n_tokens.sum(), value], (n_tokens * found) @ domains, overlap.ravel()])
+            found = rates.of(domains, steps)
+            moved = found - rates.of(domains, steps[:-1])
+            sums += np.concatenate([[n_tokens.sum(), n_tokens @ moved**2], (n_tokens * found) @ domains])
         yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
 
     for _ in range(MAX_STEPS):
         parts = members.coalesce(64).mapInArrow(add_up, "sums binary").collect()
-        sums = sum((np.frombuffer(row.sums).reshape(-1, length) for row in parts), np.zeros((len(tried), length)))
-        if not sums[0, 0]:
-            break
-        sums = sums[:, 1:] / sums[0, 0]
-        values = sums[:, 0] + epochs * tried @ targets + CHARGE / 2 * (tried**2).sum(axis=1)
-        chosen = int(values.argmin())
-        if values[chosen] >= best:
-            break
-        best, rates.prices = values[chosen], tried[chosen]
-        excess = sums[chosen, 1 : width + 1] - epochs * targets
-        slope = excess - CHARGE * rates.prices
-        if np.abs(slope).max() < CLOSE_ENOUGH:
+        sums = sum((np.frombuffer(row.sums) for row in parts), np.zeros(2 + width))
+        if not sums[0]:
             break
-        bend = sums[chosen, width + 1 :].reshape(width, width) + CHARGE * np.eye(width)
-        tried = rates.prices + STEP_LENGTHS[:, None] * np.linalg.solve(bend, slope)
+        excess = sums[2:] / sums[0] - epochs * targets
+        misfit = excess @ excess
+        if misfit < best:
+            if steps:
+                length = sums[1] / sums[0] / max((excess - slope) @ (excess - slope), 1e-30)
+            settled = np.abs(excess).max() < CLOSE_ENOUGH or best - misfit < LEAST_GAIN * misfit
+            best, slope, rates.steps = misfit, excess, steps
+            if settled:
+                break
+        else:
+            length /= 4
+            if length < 0.25:  # a step of length 1 never makes it worse
+                break
+        steps = [*rates.steps, length * slope]
     return rates
 
 

@@ -207,6 +207,22 @@ def test_mix_reaches_its_targets(spark):
     assert drawn.columns == documents.columns and drawn.count() == sum(r.copies for r in rows)
 
 
+@pytest.mark.parametrize("targets,least,most", [
+    ([0.3, 0.3, 0.4], 0.0, 4.0),
+    ([0.9, 0.1, 0.0], 1.0, 4.0),
+    ([0.0, 0.0, 1.0], 0.0, 2.0),
+])
+def test_no_other_rates_within_bounds_come_nearer_to_the_targets(spark, targets, least, most):
+    draw = np.random.default_rng(2)
+    domains, n_tokens = draw.dirichlet([0.4, 0.1, 0.1], 500), draw.integers(0, 400, 500)
+    rows = [(i, int(n), list(map(float, p))) for i, (n, p) in enumerate(zip(n_tokens, domains, strict=True))]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, domains array<double>")
+    rates = mixing.fit_rates(members, np.array(targets), 1.0, least, most).of(domains)
+    excess = (n_tokens * rates) @ domains / n_tokens.sum() - targets
+    # At the least squares, a further step leads nowhere: it is zero or leaves the bounds.
+    assert np.abs(np.clip(rates - domains @ excess, least, most) - rates).max() < 0.01
+
+
 def test_production_mixes_reach_their_targets(spark):
     kinds = {"good": "plain words here ", "poor": "### %%% $$$ ", "toxic": "zorgly words here "}
     names = ["toxic" if i % 8 == 0 else "poor" if i % 8 == 1 else "good" for i in range(800)]
