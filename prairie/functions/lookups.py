@@ -131,6 +131,7 @@ STORM_MIN_FIELDS = 13
 # Names and positions (0-based) of the fields that describe an event in its 26-field line.
 STORM_FIELD_COUNT = 26
 STORM_EVENT_FIELDS: dict[str, int] = {
-    "begin_month": 0, "begin_day": 1, "event_id": 7, "state": 8, "event_type": 12,
-    "injuries": 17, "deaths": 18, "damage": 19, "tor_scale": 21, "narrative": 25,
+    "begin_month": 0, "begin_day": 1, "begin_clock": 2, "event_id": 7, "state": 8, "event_type": 12,
+    "time_zone": 16, "injuries": 17, "deaths": 18, "damage": 19, "tor_scale": 21,
+    "latitude": 23, "longitude": 24, "narrative": 25,
 }

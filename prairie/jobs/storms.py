@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prairie.plans import storm_events
+from prairie.plans import outbreaks, storm_events
 from prairie.plans import storms as plan
 from prairie.sources import tables
 from prairie.sources.sinks import publish_table
@@ -115,3 +115,8 @@ def storm_events_current(spark: SparkSession, folder: str) -> DataFrame:
 def tornado_impact_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per year and state, tornadoes with their injuries, deaths and damage."""
     return storm_events.impact_by_state(storm_events.current_events(_lines(spark, folder)))
+
+
+def tornado_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbreaks of tornadoes close in time and place, and what each of them did."""
+    return outbreaks.tornado_outbreaks(storm_events.placed_tornadoes(_lines(spark, folder)))
