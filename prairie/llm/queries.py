@@ -27,7 +27,7 @@ from prairie.llm import (
     toxicity,
     whitening,
 )
-from prairie.llm.storage import shared_folder
+from prairie.sources.storage import shared_folder
 
 END_ID = 1
 CONTEXT_TOKENS = 4096

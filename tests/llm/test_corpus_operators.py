@@ -25,7 +25,7 @@ from prairie.llm import (
     token_files,
     toxicity,
 )
-from prairie.llm.storage import shared_folder
+from prairie.sources.storage import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies int, n long, votes string"
 
