@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from prairie.functions.lookups import TREATMENT_ROWS
 
+#: Bits of the mark table of ``likely_matches``: half a million rows of 64 bits at most.
+MARKS = 1 << 25
+
 
 def fill_domain(counts: DataFrame, key: str, values: Sequence, groups: DataFrame | None = None,
                 fill: Mapping[str, object] | None = None) -> DataFrame:
@@ -65,6 +68,21 @@ def join_population(counts: DataFrame, population: DataFrame, key: str = "state"
     return counts.join(population, key, "inner")
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` (a 64-bit hash) is in ``keys``, and few others.
+
+    Keys set bits in a table of fixed size, which every task gets, so that ``rows`` stay where
+    they are however many keys there are. Rows of one key all stay or all go. The more keys,
+    the more other rows stay, so the caller has to tell them apart.
+    """
+    place = F.pmod(key, F.lit(MARKS))
+    marked = keys.select(place.alias("place")).selectExpr("place div 64 AS word", "shiftleft(1L, int(place % 64)) AS bit")
+    marks = marked.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    placed = rows.withColumn("place", place).withColumn("word", F.expr("place div 64"))
+    found = placed.join(F.broadcast(marks), "word").where("getbit(bits, int(place % 64)) = 1")
+    return found.select(*rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     out = frames[0]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from prairie.functions.fields import claims_year
 from prairie.functions.lookups import CLAIM_FIELDS, STATE_CODES_52
+from prairie.operators.joins import likely_matches
 from prairie.plans.ratios import scoped_providers
 
 LINE_KEYS = ["claims_year", "npi", "hcpcs_code", "place_of_service"]
@@ -86,16 +87,16 @@ def provider_turnover(claims: DataFrame) -> DataFrame:
 def claim_line_conflicts(claims: DataFrame) -> DataFrame:
     """Procedures that a provider reports in differing lines for one year and place of service.
 
-    Lines are the same version if all 26 fields agree, whatever their file. Only the few lines
-    in conflict are compared field by field; all others are told by their fingerprints.
+    Lines are the same version if all 26 fields agree, whatever their file. Only the lines
+    that may be in conflict are moved and compared field by field; all others are told by
+    their fingerprints.
     """
+    line_key, version = _fingerprint(LINE_KEYS)[0].alias("line_key"), _fingerprint(CLAIM_FIELDS)
     rows = claims.where("hcpcs_code is not null").withColumn("claims_year", claims_year(F.col("source_file")))
-    prints = rows.select(*LINE_KEYS, *_fingerprint(CLAIM_FIELDS))
-    versions = [c for c in prints.columns if c not in LINE_KEYS]
-    apart = prints.groupBy(*LINE_KEYS).agg(*(f(c).alias(f"{f.__name__}_{c}") for c in versions for f in (F.min, F.max)))
-    conflicts = apart.where(" or ".join(f"min_{c} <> max_{c}" for c in versions)).select(*(F.col(c).alias(f"of_{c}") for c in LINE_KEYS))
-    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in LINE_KEYS]
-    lines = rows.select(*CLAIM_FIELDS, "source_file", "claims_year", *_fingerprint(CLAIM_FIELDS)).join(conflicts, same, "left_semi")
+    prints = rows.select(line_key, version[0].alias("version"))
+    apart = prints.groupBy("line_key").agg(F.min("version").alias("low"), F.max("version").alias("high")).where("low <> high")
+    lines = likely_matches(rows.select(*CLAIM_FIELDS, "source_file", "claims_year", line_key), apart, "line_key")
+    lines = lines.select("*", *version)
 
     def differs(name: str) -> Column:
         some_missing = (F.count(name) > 0) & (F.count(name) < F.count(F.lit(1)))
@@ -103,6 +104,7 @@ def claim_line_conflicts(claims: DataFrame) -> DataFrame:
 
     return lines.groupBy(*LINE_KEYS).agg(
         F.count("*").alias("n_lines"),
-        F.count_distinct(*versions).alias("n_versions"),
+        F.count_distinct("version_1", "version_2").alias("n_versions"),
         F.count_distinct("source_file").alias("n_files"),
-        F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in CLAIM_FIELDS if c not in LINE_KEYS))).alias("differing_fields"))
+        F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in CLAIM_FIELDS if c not in LINE_KEYS))).alias("differing_fields"),
+    ).where("n_versions > 1")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from prairie.functions.lookups import CLAIM_FIELDS
+from prairie.operators.joins import likely_matches
 from prairie.plans import years
 
 
@@ -42,3 +43,20 @@ def test_conflicting_lines_name_their_fields(spark):
         spark, usual, usual | {"file": 2}, usual | {"city": None, "zip": "9"}, usual | {"year": 2019, "zip": "9"},
         usual | {"npi": None}, usual | {"npi": None}, usual | {"hcpcs_code": None}, usual | {"hcpcs_code": None, "zip": "9"})
     assert _found(years.claim_line_conflicts(claims)) == {(2018, "1", "A", None, 3, 2, 2, ("city", "zip"))}
+
+
+def test_lines_without_conflict_are_not_moved(spark):
+    usual = {"hcpcs_code": "A", "place_of_service": "F"}
+    claims = _claims(spark, *(usual | {"npi": str(i)} for i in range(300)), usual | {"npi": "7", "city": "Y"})
+    keys = claims.where("city = 'Y'").selectExpr("xxhash64(npi) AS key")
+    likely = likely_matches(claims.selectExpr("npi", "xxhash64(npi) AS key"), keys, "key")
+    assert [r.npi for r in likely.collect()] == ["7", "7"]
+
+    # However many conflicts there are, and so however large their table is.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = years.claim_line_conflicts(claims)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert _found(found) == {(2018, "7", "A", "F", 2, 2, 1, ("city",))}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
