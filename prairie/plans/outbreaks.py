@@ -28,8 +28,10 @@ REACH_SECONDS = 6 * 3600.0
 CHORD_KM = 2 * EARTH_KM * sin(REACH_KM / (2 * EARTH_KM))
 #: Edges of a cell: no two points in it are further apart than the reach.
 EDGES = {"t": REACH_SECONDS, "x": CHORD_KM / sqrt(3), "y": CHORD_KM / sqrt(3), "z": CHORD_KM / sqrt(3)}
-#: Steps to the cells within reach, of which one of each two opposite ones is enough.
-STEPS = [step for step in product((-1, 0, 1), *[range(-2, 3)] * 3) if step > (0, 0, 0, 0)]
+#: Cells in space that the reach may span: one in time, two along each other axis.
+SPAN = 2
+#: Edge of a block, in cells. Cells are sought among those of the same time and block.
+BLOCK = 8
 
 
 def _points(tornadoes: DataFrame) -> DataFrame:
@@ -57,6 +59,21 @@ def _boxes(points: DataFrame, level: int, side: str) -> DataFrame:
     return boxes.select(*(F.col(name).alias(name + side) for name in boxes.columns))
 
 
+def _block(cell: Column, later: int = 0, *sides: int) -> Column:
+    """The time and block of a cell, or of the one ``later`` and to the ``sides`` of it."""
+    return F.array(cell[0] + later, *(F.floor((cell[i] + side) / BLOCK) for i, side in enumerate(sides or (0, 0, 0), 1)))
+
+
+def _neighbours(boxes: DataFrame) -> DataFrame:
+    """Each cell's box, once for every block that may hold a later cell within its reach.
+
+    These are few, as most cells lie well inside a block. Listing every place within reach
+    instead would make hundreds of rows a cell.
+    """
+    corners = product((0, 1), *[(-SPAN, SPAN)] * 3)
+    return boxes.withColumn("block", F.explode(F.array_distinct(F.array(*(_block(F.col("cell_a"), *c) for c in corners)))))
+
+
 def _within_reach(distance: dict[str, Column]) -> Column:
     return (distance["t"] <= REACH_SECONDS) & (reduce(add, (distance[a] ** 2 for a in "xyz")) <= CHORD_KM**2)
 
@@ -73,10 +90,8 @@ def _judge(pairs: DataFrame) -> DataFrame:
 
 def _linked_cells(points: DataFrame) -> DataFrame:
     """Pairs of nodes with points within reach of each other, as ``node_a`` and ``node_b``."""
-    steps = F.explode(F.array(*(F.array(*map(F.lit, step)) for step in STEPS)))
-    one = _boxes(points, 0, "_a").withColumn("step", steps)
-    one = one.withColumn("cell_b", F.zip_with("cell_a", "step", lambda place, step: place + step))
-    pairs, level, found = one.join(_boxes(points, 0, "_b"), "cell_b"), 0, []
+    others = _boxes(points, 0, "_b").withColumn("block", _block(F.col("cell_b")))
+    pairs, level, found = _neighbours(_boxes(points, 0, "_a")).join(others, "block").where("cell_a < cell_b"), 0, []
     while True:
         judged = written(_judge(pairs), "box-pairs")
         found.append(judged.where("linked").select("node_a", "node_b").distinct())

@@ -7,7 +7,9 @@ import random
 from math import asin, cos, radians, sin, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
+from prairie.plans import outbreaks
 from prairie.plans.outbreaks import tornado_outbreaks
 from prairie.plans.storm_events import placed_tornadoes
 from prairie.sources.tables import storm_details
@@ -96,3 +98,13 @@ def test_clock_and_zone_give_the_moment(spark, clock, zone, begin):
     lines = spark.createDataFrame([(START, ",".join(fields))], "landed_at timestamp, line string")
     [row] = placed_tornadoes(lines).collect()
     assert (row.begin, row.latitude, row.longitude) == (begin, 35.2, -97.4)
+
+
+def test_cells_are_sent_to_few_blocks(spark):
+    cells = spark.range(4096).selectExpr("array(5L, id div 256 - 8, id div 16 % 16, id % 16) AS cell_a")
+    sent = outbreaks._neighbours(cells)
+    assert sent.count() <= 8 * cells.count()
+    pairs = sent.alias("a").join(cells.alias("b"), outbreaks._block(F.col("b.cell_a")) == F.col("a.block"))
+    near = " AND ".join(f"abs(a.cell_a[{i}] - b.cell_a[{i}]) <= 2" for i in range(4))
+    along_an_axis = sum(abs(one - two) <= 2 for one in range(16) for two in range(16))
+    assert pairs.where(near).count() == along_an_axis**3
