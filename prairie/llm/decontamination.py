@@ -2,7 +2,7 @@
 
 Texts become templates: every number, name and unit of measure turns into a typed
 placeholder. Windows of a document's template are hash-joined with those of all items; a
-window that many items share counts only together with a second one that tells them apart.
+window that many items share counts only together with a word that tells them apart.
 Where they agree, the whole item is laid over the document at that place. The document
 leaks the item if enough of the template agrees and the slots are consistent: each value
 in the item stands for one value in the document, and the other way round.
@@ -14,7 +14,7 @@ ids; empty tables give no rows; other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prairie.sources.storage import written
@@ -25,7 +25,6 @@ LEAST_WORDS = 9
 LEAST_SHARE = 0.5
 MAX_BROADCAST_WINDOWS = 1_000_000
 FEW_ITEMS = 8
-GAPS = (0, *(sign * words for words in (1, 2, 4, 8, 16, 32) for sign in (1, -1)))
 
 #: Marks a name: a capitalised word that does not open a sentence.
 NAME_MARK = ""
@@ -59,51 +58,59 @@ def window_hashes(tokens: Column) -> Column:
     return F.transform(F.array(tokens), hashes)[0]
 
 
-def telling_pairs(windows: DataFrame) -> DataFrame:
-    """Pairs of windows that tell items apart: ``item_id, at, window, gap, second``.
+def least_agreement(n_words: Column) -> Column:
+    """How many words of an item of ``n_words`` must agree."""
+    return F.greatest(F.least(F.lit(LEAST_WORDS), n_words), F.ceil(n_words * LEAST_SHARE))
 
-    A window that few items share stands alone, with itself at gap 0. One that many share, as
-    a common phrase is, says little about any of them. It is lengthened to both sides until
-    few items have both its ends, or by as much as leaves the fewest.
-    """
-    shared = windows.groupBy("window").agg(F.countDistinct("item_id").alias("n_items"))
-    gaps = F.when(F.col("n_items") > FEW_ITEMS, F.array(*map(F.lit, GAPS))).otherwise(F.array(F.lit(0)))
-    first = windows.join(shared, "window").withColumn("gap", F.explode(gaps))
-    second = windows.select("item_id", F.col("at").alias("other"), F.col("window").alias("second"))
-    pairs = first.withColumn("other", F.col("at") + F.col("gap")).join(second, ["item_id", "other"])
-    pairs = written(pairs.select("item_id", "at", "window", "gap", "second"), "pairs")
-
-    counts = pairs.groupBy("window", "gap", "second").agg(F.countDistinct("item_id").alias("n"))
-    counted = pairs.join(counts, ["window", "gap", "second"])
-    telling = F.when(F.col("n") <= FEW_ITEMS, F.col("gap"))
-    chosen = counted.groupBy("item_id", "at").agg(
-        F.min(F.when(telling >= 0, telling)).alias("after"),
-        F.max(F.when(telling <= 0, telling)).alias("before"),
-        F.min(F.struct("n", "gap")).alias("least"),
-    )
-    best = F.coalesce("after", "before", "least.gap"), F.coalesce("before", "after", "least.gap")
-    kept = counted.join(chosen, ["item_id", "at"]).where(F.col("gap").isin(*best))
-    return kept.select("item_id", "at", "window", "gap", "second")
+
+def count_sharers(windows: DataFrame) -> DataFrame:
+    """``windows`` with the number of items that have each, as ``n_items``."""
+    return windows.join(windows.groupBy("window").agg(F.countDistinct("item_id").alias("n_items")), "window")
 
 
 def find_places(probes: DataFrame, windows: DataFrame) -> DataFrame:
-    """Where to lay which item over which document: ``doc_id, item_id, shift``.
+    """Where documents have a window that few items share: ``doc_id, item_id, shift``.
+
+    ``probes`` has doc_id, n and window, ``windows`` item_id, at and window.
+    """
+    few = count_sharers(windows).where(F.col("n_items") <= FEW_ITEMS)
+    found = probes.join(few, "window")
+    return found.select("doc_id", "item_id", (F.col("n") - F.col("at")).alias("shift")).distinct()
+
+
+def telling_words(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Words that a document must share besides a common window: ``window, gap, word, item_id, at``.
 
-    ``probes`` has doc_id, n and window for every word of the documents, ``windows`` item_id,
-    at and window. Documents are first reduced to the windows that any item has.
+    If a given number of an item's words must agree, not all of its rarest ones can differ. So
+    of the words around a window, as many of the rarest are kept as hold at least one that
+    agrees wherever the item is found. An item that is nothing but the window has it as its word.
     """
-    known = written(windows.select("window").distinct(), "known")
-    small = windows.count() <= MAX_BROADCAST_WINDOWS
-    hint = F.broadcast if small else (lambda frame: frame)
-    hits = written(probes.join(hint(known), "window", "left_semi").distinct(), "hits")
-
-    pairs = written(telling_pairs(windows), "telling")
-    steps = hint(pairs.select("window", "gap").distinct())
-    second = hits.select("doc_id", F.col("n").alias("other"), F.col("window").alias("second"))
-    first = hits.join(steps, "window").withColumn("other", F.col("n") + F.col("gap"))
-    alone = first.where("gap = 0").withColumn("second", F.col("window")).select("doc_id", "n", "window", "gap", "second")
-    both = first.where("gap <> 0").join(second, ["doc_id", "other"]).select("doc_id", "n", "window", "gap", "second")
-    found = alone.union(both).join(hint(pairs), ["window", "gap", "second"])
+    around = windows.join(items, ["item_id", "version"]).select(
+        "item_id", "version", "at", "window", F.size("item").alias("n_words"), F.posexplode("item").alias("place", "word"))
+    around = around.withColumn("gap", F.col("place") - F.col("at")).where(
+        (F.col("gap") < 0) | (F.col("gap") >= WINDOW) | ((F.col("n_words") == WINDOW) & (F.col("gap") == 0)))
+    around = written(around, "around")
+    shared = around.groupBy("window", "gap", "word").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("item_id", "version", "at").orderBy("n", "gap")
+    ranked = around.join(shared, ["window", "gap", "word"]).withColumn("rank", F.row_number().over(rarest))
+    kept = ranked.where(F.col("rank") <= F.col("n_words") - least_agreement(F.col("n_words")) + 1)
+    return kept.select("window", "gap", "word", "item_id", "at").distinct()
+
+
+def find_common_places(hits: DataFrame, windows: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Where documents have a window that many items share, and a telling word of an item at its place."""
+    common = written(count_sharers(windows).where(F.col("n_items") > FEW_ITEMS), "common")
+    telling = written(telling_words(common, items), "telling-words")
+    gaps = telling.groupBy("window").agg(F.collect_set("gap").alias("gaps"))
+    hits = written(hits.join(gaps, "window"), "common-hits")
+    docs = texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", template(F.col("doc_words")).alias("doc"))
+
+    def word_at(gap: Column) -> Column:
+        place = F.col("n") + gap
+        return F.struct(gap.alias("gap"), F.when(place >= 0, F.get("doc", place)).alias("word"))
+
+    near = hits.join(docs, "doc_id").select("doc_id", "n", "window", F.inline(F.transform("gaps", word_at)))
+    found = near.join(telling, ["window", "gap", "word"])
     return found.select("doc_id", "item_id", (F.col("n") - F.col("at")).alias("shift")).distinct()
 
 
@@ -111,21 +118,27 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` of the item found, and ``n_changed`` slot values.
 
     ``items`` has item_id and text. An item's occurrence must cover half of its words and
-    nine at least, or all of a shorter item, with five words in a row. Documents are probed at every word: words that
+    nine at least, or all of a shorter item, with five words in a row of which two are no
+    slots. Every such occurrence is found. Documents are probed at every word: words that
     are no slots may differ too, such as a name that opens a sentence, and leave only a few
     windows that agree.
     """
     items = items.select(F.col("item_id"), words(F.col("text")).alias("item_words"))
     items = items.withColumn("item", template(F.col("item_words"))).where(F.size("item") >= WINDOW)
-    items = written(items.dropDuplicates(["item_id", "item_words"]), "items")
+    items = items.dropDuplicates(["item_id", "item_words"]).withColumn("version", F.xxhash64("item_words"))
+    items = written(items, "items")
 
     literal = F.size(F.filter(F.slice("item", F.col("at") + 1, WINDOW), lambda word: ~word.startswith("<")))
-    windows = items.select("item_id", "item", F.posexplode(window_hashes(F.col("item"))).alias("at", "window"))
-    windows = written(windows.where(literal >= LEAST_LITERAL).select("item_id", "at", "window"), "windows")
+    windows = items.select("item_id", "version", "item", F.posexplode(window_hashes(F.col("item"))).alias("at", "window"))
+    windows = written(windows.where(literal >= LEAST_LITERAL).select("item_id", "version", "at", "window"), "windows")
 
     texts = documents.select(F.col("doc_id"), words(F.col("text")).alias("doc_words"))
     probes = texts.select("doc_id", F.posexplode(window_hashes(template(F.col("doc_words")))).alias("n", "window"))
-    places = written(find_places(probes, windows), "places")
+    known = windows.select("window").distinct()
+    known = F.broadcast(known) if windows.count() <= MAX_BROADCAST_WINDOWS else known
+    hits = written(probes.join(known, "window", "left_semi").distinct(), "hits")
+    common = find_common_places(hits, windows, items.select("item_id", "version", "item"), texts)
+    places = written(find_places(hits, windows).union(common).distinct(), "places")
 
     suspects = texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
     laid = suspects.withColumn("doc", template(F.col("doc_words"))).join(places, "doc_id").join(items, "item_id")
