submitted_charge_outliers: find quartiles and outliers without shuffling the claims

Symptom: The query shuffled about twice the size of its input, most of it claim rows and counts of single charges.
Evidence: Over 1.8 million claims (0.07 GB), 140 MB of shuffle were written and 154 MB read. Every claim was shuffled to meet the quartiles of its code, and the counts per charge were made and shuffled twice.
Fix: Charges are counted per band first. The few bands that hold a quartile, and then the quartiles themselves, are written as small tables, so Spark knows their size. While they are under its broadcast limit, claims are filtered and judged where they are read. Above it, they are joined by a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 443 -> 291 s, shuffle 1.17 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1470 -> 922 s, shuffle 6.00 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 168 MB; with hot keys, at 1 GB of input CPU 367 -> 298 s, shuffle 1.07 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 102 MB.

@@ -1,9 +1,8 @@
 """Exact quartiles of raw rows, for groups of any size.
 
-A group's rows never meet in one task. They are counted per value first, then per band of
-values that agree in their leading digits. Running counts over the bands, whose number has a
-fixed bound, show in which band each wanted rank lies, and only there single values are told
-apart.
+A group's rows never meet in one task. They are counted per band of values that agree in their
+leading digits. Running counts over the bands, whose number has a fixed bound, show in which
+band each wanted rank lies, and only there values are counted one by one.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prairie.sources.storage import written
+
 BAND_DIGITS = 4  # at most 9,000 bands for each length of number
 
 
@@ -32,9 +33,12 @@ def quartiles(df: DataFrame, by: str, value: str) -> DataFrame:
     ``value`` is a non-negative whole number (bigint), and neither column is NULL. A quartile
     lies on a value or some quarters of the way to the next, so four times it is whole and
     comparisons with it are exact.
+
+    The wanted bands, at most four per group, are written to ``spark.checkpoint.dir`` first.
+    Spark then knows their size, and while they are few it drops all other rows before the
+    values are counted and shuffled.
     """
-    counts = df.groupBy(by, value).agg(F.count("*").alias("n")).withColumn("band", _band(F.col(value)))
-    bands = _with_earlier(counts.groupBy(by, "band").agg(F.sum("n").alias("n")), [by], "band")
+    bands = _with_earlier(df.groupBy(by, _band(F.col(value)).alias("band")).agg(F.count("*").alias("n")), [by], "band")
 
     # A quartile is (4 - quarters) parts of the value at ``rank`` and ``quarters`` of the next.
     sized = bands.withColumn("size", F.sum("n").over(Window.partitionBy(by)))
@@ -46,7 +50,9 @@ def quartiles(df: DataFrame, by: str, value: str) -> DataFrame:
     wanted = ranked.withColumn("part", F.explode(parts)).where(
         "part.weight > 0 and part.rank >= earlier and part.rank < earlier + n"
     ).select(by, "band", "quartile", "part.weight", (F.col("part.rank") - F.col("earlier")).alias("rank"))
+    wanted = written(wanted, "quartile-bands")
 
+    counts = df.groupBy(by, value).agg(F.count("*").alias("n")).withColumn("band", _band(F.col(value)))
     near = counts.join(wanted.select(by, "band").distinct(), [by, "band"], "left_semi")
     found = _with_earlier(near, [by, "band"], value).join(wanted, [by, "band"]).where(
         "rank >= earlier and rank < earlier + n")

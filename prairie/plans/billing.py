@@ -14,6 +14,7 @@ from prairie.functions.rules import amount_ok, npi_ok
 from prairie.operators.filters import filter_treatments
 from prairie.operators.joins import classify_treatments
 from prairie.operators.quartiles import quartiles
+from prairie.sources import storage
 from prairie.sources.sinks import query_tables
 
 DIRECTORY_COLUMNS = ("last_org_name", "first_name", "credentials", "entity_code", "provider_type", "city", "state", "zip")
@@ -49,7 +50,9 @@ def submitted_charge_outliers(claims: DataFrame) -> DataFrame:
         "cents", (F.col("charge") * 100).cast("bigint"))
     q1, q3, eighths = F.col("q1_times_4"), F.col("q3_times_4"), F.col("cents").cast("decimal(18,0)") * 8
     side = F.when(eighths < q1 * 2 - (q3 - q1) * 3, "low").when(eighths > q3 * 2 + (q3 - q1) * 3, "high")
-    judged = charges.join(quartiles(charges, "hcpcs_code", "cents"), "hcpcs_code").withColumn("side", side)
+    # One row per code. Once it is written, Spark knows its size and need not shuffle the charges to join it.
+    boxes = storage.written(quartiles(charges, "hcpcs_code", "cents"), "charge-quartiles")
+    judged = charges.join(boxes, "hcpcs_code").withColumn("side", side)
     return judged.where("side is not null").select(
         "npi", "hcpcs_code", "place_of_service", "charge",
         (q1.cast("double") / 400).alias("q1"), (q3.cast("double") / 400).alias("q3"), "side")

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pytest
 
 from prairie.functions.lookups import CLAIM_FIELDS
 from prairie.operators.quartiles import quartiles
@@ -45,6 +46,22 @@ def test_charges_on_a_fence_are_no_outliers(spark):
     assert (row.charge, row.q1, row.q3, row.side) == (Decimal("60.01"), 10.0, 30.0, "high")
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_outliers_are_the_same_however_quartiles_are_joined(spark, broadcast):
+    odd = {"npi": None, "place_of_service": None, "hcpcs_code": "", "avg_submitted_chrg_amt": "900"}
+    rows = [{"hcpcs_code": code, "avg_submitted_chrg_amt": c} for code in ("", "A") for c in ("1", "2", "3", "3", "4", "5", "5", "6")]
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = billing.submitted_charge_outliers(_claims(spark, *rows, odd, odd)).collect()
+        nothing = billing.submitted_charge_outliers(_claims(spark, *rows).limit(0)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Of 1, 2, 3, 3, 4, 5, 5, 6, 900 and 900.
+    assert [tuple(r) for r in found] == [(None, "", None, Decimal("900.00"), 3.0, 5.75, "high")] * 2
+    assert nothing == []
+
+
 def test_pairs_come_from_the_saved_table(spark):
     billed = [("1", "77520"), ("1", "J9035"), ("1", "J9035"), ("1", "77798"), ("2", "77520"), ("2", "J9035"), ("3", "J9035"), ("", "x")]
     table = "pairs_of_test"

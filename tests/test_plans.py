@@ -44,3 +44,9 @@ def test_ratio_scan_reads_three_columns(spark, sf001):
 def test_california_count_pushes_the_state_filter(spark, sf001):
     text = _plan(claims.california_claim_count(spark, sf001))
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,CA)]" in text
+
+
+def test_charges_are_judged_without_a_shuffle(spark, sf001):
+    text = _plan(claims.submitted_charge_outliers(spark, sf001))
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning" not in text
