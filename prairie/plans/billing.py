provider_directory: shuffle a provider's record once per decade, not once per year

Symptom: The query shuffled almost three times the size of its input.
Evidence: Over 1.8 million claims (0.07 GB), 170 MB of shuffle were written and read. Records of name, specialty and place were counted per year, so a provider that keeps its record for years had the same text shuffled for each of them, twice.
Fix: Records are counted per decade, with a count for each year in it. That still tells how often a record stands in the latest year.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 283 s, shuffle 1.65 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1228 -> 963 s, shuffle 10.52 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 304 -> 296 s, shuffle 1.85 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -71,6 +71,21 @@ def _null_last(column: str) -> Column:
     return F.struct(F.col(column).isNull().alias("missing"), F.col(column).alias("value")).alias(column)
 
 
+def provider_records(claims: DataFrame) -> DataFrame:
+    """Each provider's combinations of name, specialty and place, one row per decade.
+
+    ``n_rows`` counts a combination's rows in the decade, ``n`` those in the latest year that it
+    has there. Most providers keep theirs for years, so rows per year would only be more to
+    shuffle. Rows without a year are a decade of their own.
+    """
+    dated = claims.where(npi_ok(F.col("npi"))).withColumn("year", claims_year(F.col("source_file")))
+    year = F.col("year")
+    per_year = F.array(*(F.count_if(year % 10 == digit) for digit in range(10)))
+    return dated.groupBy("npi", (year - year % 10).alias("decade"), *DIRECTORY_COLUMNS).agg(
+        F.min(year).alias("first_year"), F.max(year).alias("last_year"), F.count("*").alias("n_rows"),
+        F.coalesce(F.get(per_year, F.max(year) % 10), F.count("*")).alias("n"))
+
+
 def provider_directory(claims: DataFrame) -> DataFrame:
     """One record per provider: its most frequent name, specialty and place in its latest year.
 
@@ -78,13 +93,11 @@ def provider_directory(claims: DataFrame) -> DataFrame:
     combination that sorts first, NULL last. Rows whose file name has no year are used only
     for providers that have no others. Rows with a malformed provider id are left out.
     """
-    counted = claims.where(npi_ok(F.col("npi"))).groupBy(
-        "npi", claims_year(F.col("source_file")).alias("year"), *DIRECTORY_COLUMNS).agg(F.count("*").alias("n"))
     # The least of these is the latest year, then the highest count, then the first values.
-    rank = F.struct(F.coalesce(-F.col("year"), F.lit(1)).alias("year"), (-F.col("n")).alias("n"), *map(_null_last, DIRECTORY_COLUMNS))
-    best = counted.groupBy("npi").agg(
-        F.min(rank).alias("best"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-        F.sum("n").alias("n_rows"))
+    rank = F.struct(F.coalesce(-F.col("last_year"), F.lit(1)).alias("year"), (-F.col("n")).alias("n"), *map(_null_last, DIRECTORY_COLUMNS))
+    best = provider_records(claims).groupBy("npi").agg(
+        F.min(rank).alias("best"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"),
+        F.sum("n_rows").alias("n_rows"))
     return best.select("npi", *(F.col(f"best.{c}.value").alias(c) for c in DIRECTORY_COLUMNS),
                        "first_year", "last_year", "n_rows")
 

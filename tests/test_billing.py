@@ -82,6 +82,27 @@ def test_directory_takes_one_whole_combination(spark):
     assert found == {("1", "A", "Z", 2017, 2018, 5), ("2", "Z", "X", 2018, 2018, 2), ("3", "N", None, None, None, 3)}
 
 
+def test_a_record_kept_for_years_is_one_row_per_decade(spark):
+    claims = _claims(spark, *({"npi": "1", "city": "X", "source_file": f"psvc_{year}_1.txt"} for year in (2009, 2011, 2012, 2018, 2018)))
+    found = {(r.decade, r.first_year, r.last_year, r.n_rows, r.n) for r in billing.provider_records(claims).collect()}
+    assert found == {(2000, 2009, 2009, 1, 1), (2010, 2011, 2018, 4, 2)}
+
+
+def test_directory_equals_a_count_of_each_year(spark):
+    pick = random.Random(5)
+    rows = [(pick.choice("123456"), pick.choice(["X", "Y", "", None]), pick.choice([None, 0, 1999, 2009, 2010, 2011, 2019, 2020][:pick.randint(1, 8)]))
+            for _ in range(300)] + [("7", None, None), ("7", "Y", None), ("7", None, None), ("8", None, 2019), ("8", "Y", 2019), ("8", None, 2018)]
+    claims = _claims(spark, *({"npi": npi, "city": city, "source_file": "other.txt" if year is None else f"psvc_{year:04}_1.txt"} for npi, city, year in rows))
+    wanted = set()
+    for npi in {row[0] for row in rows}:
+        own = [row[1:] for row in rows if row[0] == npi]
+        years = [year for _, year in own if year is not None]
+        latest = [city for city, year in own if year == max(years, default=None)]
+        best = min(set(latest), key=lambda city: (-latest.count(city), city is None, city or ""))
+        wanted.add((npi, best, min(years, default=None), max(years, default=None), len(own)))
+    assert {(r.npi, r.city, r.first_year, r.last_year, r.n_rows) for r in billing.provider_directory(claims).collect()} == wanted
+
+
 def test_spending_counts_equal_rows_once(spark):
     usual = {"npi": "1", "state": "TX", "hcpcs_code": "J9035", "line_srvc_cnt": "3", "avg_payment_amt": "0.1"}
     rows = [usual, usual, usual | {"npi": "2"}, usual | {"line_srvc_cnt": "1e3"}, usual | {"avg_payment_amt": None},
